@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions import clean
 from shelflake.operators import checks, model
+from shelflake.plans import sql_text
 from shelflake.sources import tables
 
 
@@ -86,3 +87,117 @@ def current_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_publishers_top3(spark: SparkSession, folder: str) -> DataFrame:
     return model.top_publishers_top3(_typed(spark, folder))
+
+
+# Plain-SQL statements of what the queries above return, over the same tables as views.
+# Word boundaries: the engine's regex has no look-arounds, so a match is anchored by a
+# non-word character or the text edge on each side and the middle group is taken.
+_W = r"[\pL\pN_]"
+
+
+def _bounded(core: str) -> str:
+    return f"(?:^|[^\\pL\\pN_])({core})(?:[^\\pL\\pN_]|$)"
+
+
+_DISTINCT_CARDS = "(SELECT DISTINCT ON (run_id, rank) * FROM scraped_cards)"
+
+CLEAN_PUBLISHER_SQL = f"""
+SELECT run_id, rank, metadata,
+       CASE WHEN regexp_matches(metadata, '^[^,]+') THEN {sql_text.strip("regexp_extract(metadata, '^[^,]+')")} END AS publisher
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_YEAR_SQL = f"""
+SELECT run_id, rank, metadata,
+       coalesce(TRY_CAST(nullif(regexp_extract(metadata, '{_bounded("[0-9]{4}")}', 1), '') AS INT), 0) AS pub_year
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_EDITION_SQL = f"""
+SELECT run_id, rank, metadata,
+       coalesce(list_filter(list_transform(string_split(metadata, ','), lambda s: {sql_text.strip("s")}),
+                            lambda s: regexp_matches(s, '{_bounded("edici[óo]n")}'))[1], 'n/a') AS edition
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_CONDITION_SQL = f"""
+SELECT run_id, rank, metadata,
+       nullif(regexp_extract(metadata, '{_bounded("Nuevo|Usado|Como nuevo")}', 1), '') AS item_condition
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_BINDING_SQL = f"""
+SELECT run_id, rank, metadata,
+       coalesce(nullif(regexp_extract(metadata, '{_bounded("Tapa Blanda|Tapa Dura|Rústica con Solapas|Rústica")}', 1), ''),
+                'n/a') AS binding
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_PRICE_SQL = f"""
+SELECT run_id, rank, price, TRY_CAST(nullif(regexp_replace(price, '[^0-9]', '', 'g'), '') AS INT) AS price_value,
+       TRY_CAST(nullif(regexp_replace(price, '[^0-9]', '', 'g'), '') AS INT) IS NOT NULL AS ok
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_DISCOUNT_SQL = f"""
+SELECT run_id, rank, discount_pct,
+       coalesce(TRY_CAST(nullif(regexp_extract(discount_pct, '^[0-9]+'), '') AS INT), 0) AS discount_value
+FROM {_DISTINCT_CARDS}"""
+
+CLEAN_LIST_PRICE_SQL = f"""
+SELECT run_id, rank, list_price,
+       coalesce(TRY_CAST(nullif(regexp_replace(list_price, '[^0-9]', '', 'g'), '') AS INT), 0) AS list_price_value
+FROM {_DISTINCT_CARDS}"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT run_id, rank, price,
+       CASE WHEN regexp_replace(price, '[^0-9]', '', 'g') = '' THEN 'no_digits' ELSE 'overflow' END AS reason
+FROM {_DISTINCT_CARDS}
+WHERE TRY_CAST(nullif(regexp_replace(price, '[^0-9]', '', 'g'), '') AS INT) IS NULL AND price IS NOT NULL"""
+
+DIM_PUBLISHER_SQL = f"""
+SELECT run_id, coalesce({sql_text.hash_key("lower(publisher)")}, -1) AS publisher_id,
+       arg_min_null(publisher, rank) AS publisher_name
+FROM typed_cards GROUP BY run_id, lower(publisher)"""
+
+DIM_AUTHOR_SQL = f"""
+SELECT run_id, {sql_text.hash_key("lower(author)")} AS author_id, arg_min_null(author, rank) AS author_name
+FROM typed_cards GROUP BY run_id, lower(author)"""
+
+_BOOK_ROWS = f"""book_rows AS (
+  SELECT b.*, {sql_text.strip("b.title")} AS book_title,
+         CASE WHEN EXISTS (SELECT 1 FROM typed_cards t WHERE t.run_id = b.run_id
+                           AND lower(t.author) = lower({sql_text.strip("b.author")}))
+              THEN {sql_text.hash_key(f"lower({sql_text.strip('b.author')})")} END AS author_id,
+         CASE WHEN EXISTS (SELECT 1 FROM typed_cards t WHERE t.run_id = b.run_id
+                           AND lower(t.publisher) = lower({sql_text.strip("b.publisher")}))
+              THEN {sql_text.hash_key(f"lower({sql_text.strip('b.publisher')})")} END AS publisher_id
+  FROM (SELECT run_id, product_id, min(rank) AS rank, arg_min_null(title, rank) AS title,
+               arg_min_null(author, rank) AS author, arg_min_null(publisher, rank) AS publisher
+        FROM typed_cards GROUP BY run_id, product_id) b)"""
+
+DIM_BOOK_SQL = f"""
+WITH {_BOOK_ROWS}
+SELECT run_id, product_id AS book_id, book_title, author_id, publisher_id FROM book_rows"""
+
+FACT_RANKING_SQL = """
+SELECT run_id, product_id AS book_id, min(rank) AS rank, snapshot_date AS rank_date
+FROM typed_cards GROUP BY run_id, product_id, snapshot_date"""
+
+BOOK_KEY_MISSES_SQL = f"""
+WITH {_BOOK_ROWS}
+SELECT run_id, product_id AS book_id, 'author' AS side, author AS raw_name FROM book_rows WHERE author_id IS NULL
+UNION ALL
+SELECT run_id, product_id, 'publisher', publisher FROM book_rows WHERE publisher_id IS NULL AND publisher IS NOT NULL"""
+
+CURRENT_BOOKS_SQL = f"""
+WITH {_BOOK_ROWS}
+SELECT product_id, arg_max_null(book_title, run_id) AS book_title, arg_max_null(author_id, run_id) AS author_id,
+       arg_max_null(publisher_id, run_id) AS publisher_id, max(run_id) AS last_run, arg_max_null(rank, run_id) AS last_rank
+FROM book_rows GROUP BY product_id"""
+
+TOP_PUBLISHERS_TOP3_SQL = f"""
+WITH {_BOOK_ROWS},
+fact AS (SELECT run_id, product_id, min(rank) AS rank FROM typed_cards GROUP BY run_id, product_id, snapshot_date),
+dim_publisher AS (SELECT DISTINCT run_id, coalesce({sql_text.hash_key("lower(publisher)")}, -1) AS publisher_id FROM typed_cards),
+counts AS (
+  SELECT b.publisher_id, count(*) AS places
+  FROM fact f JOIN book_rows b USING (run_id, product_id)
+  JOIN dim_publisher d ON d.run_id = b.run_id AND d.publisher_id = b.publisher_id
+  WHERE f.rank <= 3 GROUP BY b.publisher_id)
+SELECT (row_number() OVER (ORDER BY places DESC, publisher_id))::INT AS position, publisher_id, places
+FROM counts ORDER BY places DESC, publisher_id LIMIT 10"""

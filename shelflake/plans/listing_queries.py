@@ -163,7 +163,7 @@ islands AS (
          snapshot_date - (row_number() OVER (PARTITION BY product_id ORDER BY snapshot_date))::INT AS g
   FROM days),
 streaks AS (SELECT product_id, g, count(*)::INT AS len, min(snapshot_date) AS start FROM islands GROUP BY ALL)
-SELECT product_id, max(len) AS streak_days, arg_max(start, (len, -epoch(start))) AS streak_start,
+SELECT product_id, max(len) AS streak_days, arg_max_null(start, (len, -epoch(start))) AS streak_start,
        count(*)::INT AS streaks
 FROM streaks GROUP BY product_id"""
 
@@ -215,7 +215,7 @@ PRICE_HISTORY_SQL = f"""
 WITH {sql_text.listings_cte("price")},
 steps AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY run_id) AS prev_price,
                     lag(run_id) OVER (PARTITION BY product_id ORDER BY run_id) AS prev_run_id FROM listings)
-SELECT product_id, min(price) AS min_price, max(price) AS max_price, arg_max(price, run_id) AS last_price,
+SELECT product_id, min(price) AS min_price, max(price) AS max_price, arg_max_null(price, run_id) AS last_price,
        count(*) AS listings, count(*) FILTER (WHERE prev_run_id IS NOT NULL AND price <> prev_price) AS price_changes
 FROM steps GROUP BY product_id"""
 

@@ -74,3 +74,45 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     return landings.late_landings(tables.listing_pages(spark, folder))
+
+
+# Plain-SQL statements of what the queries above return, over the same tables as views.
+
+_VALID_TIME = ("CASE WHEN regexp_full_match(run_id, '[0-9]{8}_[0-9]{6}') "
+               "THEN try_strptime(run_id, '%Y%m%d_%H%M%S') END")
+
+PAGE_STATUS_GATE_SQL = """
+SELECT run_id, status, url, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC) AS n FROM listing_pages)
+WHERE n = 1 AND (status NOT BETWEEN 200 AND 299 OR html IS NULL)"""
+
+RUN_ID_PARSE_SQL = f"""
+SELECT run_id, t IS NOT NULL AS valid, t AS logical_time, t::DATE AS snapshot_date,
+       strftime(t, '%Y') AS year, strftime(t, '%m') AS month, strftime(t, '%d') AS day
+FROM (SELECT run_id, {_VALID_TIME} AS t FROM (SELECT DISTINCT run_id FROM listing_pages))"""
+
+LATE_LANDINGS_SQL = f"""
+SELECT DISTINCT run_id, fetched_at, status,
+       (epoch_us(fetched_at) - epoch_us({_VALID_TIME})) / 3.6e9 AS delay_hours
+FROM listing_pages
+WHERE {_VALID_TIME} IS NOT NULL AND (epoch_us(fetched_at) - epoch_us({_VALID_TIME})) / 3.6e9 > 24"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT run_id, count(*) AS landings,
+       count(DISTINCT html) + max(CASE WHEN html IS NULL THEN 1 ELSE 0 END) AS distinct_bodies,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       count(DISTINCT (url, status, coalesce(md5(html), '<null>'), fetched_at)) = 1 AS identical
+FROM listing_pages GROUP BY run_id HAVING count(*) >= 2"""
+
+RUN_COVERAGE_SQL = f"""
+WITH dated AS (SELECT run_id, fetched_at, status, html, ({_VALID_TIME})::DATE AS date FROM listing_pages),
+valid AS (SELECT * FROM dated WHERE date IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC) AS n FROM valid)
+           WHERE n = 1),
+cal AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM valid)
+SELECT cal.date,
+       (SELECT count(*) FROM valid v WHERE v.date = cal.date) AS landings,
+       (SELECT count(DISTINCT run_id) FROM valid v WHERE v.date = cal.date) AS runs,
+       (SELECT count(*) FROM latest l WHERE l.date = cal.date AND l.status BETWEEN 200 AND 299
+                                          AND l.html IS NOT NULL) AS ok_runs
+FROM cal"""

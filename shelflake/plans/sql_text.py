@@ -25,7 +25,7 @@ def hash_key(expr: str) -> str:
 
 def listings_cte(*cols: str) -> str:
     """``listings`` CTE: one row per run and product from its lowest-rank typed card."""
-    extra = "".join(f", arg_min({c}, rank) AS {c}" for c in cols)
+    extra = "".join(f", arg_min_null({c}, rank) AS {c}" for c in cols)
     return f"listings AS (SELECT run_id, product_id, min(rank) AS rank{extra} FROM typed_cards GROUP BY ALL)"
 
 
