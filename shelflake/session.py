@@ -20,6 +20,9 @@ CORE_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Task commits move files straight into the job's staging folder; with dynamic partition
+    # overwrite the runs only become visible when the job commits, so this stays safe.
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     # Pages are tens of kilobytes each; keep Arrow batches to the extractor small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
