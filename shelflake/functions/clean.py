@@ -16,13 +16,15 @@ from shelflake.functions.text import strip
 _WORD = r"[\p{L}\p{Nd}_]"
 _BEFORE = rf"(?<!{_WORD})"
 _AFTER = rf"(?!{_WORD})"
+# The edition word only needs no letter or digit beside it.
+_ALNUM = r"[\p{L}\p{Nd}]"
 
 # Text before the first comma.
 PUBLISHER = r"^[^,]+"
 # A standalone run of exactly four digits.
 YEAR = rf"{_BEFORE}[0-9]{{4}}{_AFTER}"
 # The first comma-separated segment holding the lower-case word edición or edicion.
-EDITION = rf"[^,]*{_BEFORE}edici[óo]n{_AFTER}[^,]*"
+EDITION = rf"[^,]*(?<!{_ALNUM})edici[óo]n(?!{_ALNUM})[^,]*"
 # Item condition keywords, case-sensitive, leftmost match.
 CONDITION = rf"{_BEFORE}(?:Nuevo|Usado|Como nuevo){_AFTER}"
 # Binding keywords; the longer Rústica form is tried first at the same position.

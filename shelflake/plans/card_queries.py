@@ -92,11 +92,10 @@ def top_publishers_top3(spark: SparkSession, folder: str) -> DataFrame:
 # Plain-SQL statements of what the queries above return, over the same tables as views.
 # Word boundaries: the engine's regex has no look-arounds, so a match is anchored by a
 # non-word character or the text edge on each side and the middle group is taken.
-_W = r"[\pL\pN_]"
 
 
-def _bounded(core: str) -> str:
-    return f"(?:^|[^\\pL\\pN_])({core})(?:[^\\pL\\pN_]|$)"
+def _bounded(core: str, edge: str = r"[^\pL\pN_]") -> str:
+    return f"(?:^|{edge})({core})(?:{edge}|$)"
 
 
 _DISTINCT_CARDS = "(SELECT DISTINCT ON (run_id, rank) * FROM scraped_cards)"
@@ -114,7 +113,7 @@ FROM {_DISTINCT_CARDS}"""
 CLEAN_EDITION_SQL = f"""
 SELECT run_id, rank, metadata,
        coalesce(list_filter(list_transform(string_split(metadata, ','), lambda s: {sql_text.strip("s")}),
-                            lambda s: regexp_matches(s, '{_bounded("edici[óo]n")}'))[1], 'n/a') AS edition
+                            lambda s: regexp_matches(s, '{_bounded("edici[óo]n", r"[^\pL\pN]")}'))[1], 'n/a') AS edition
 FROM {_DISTINCT_CARDS}"""
 
 CLEAN_CONDITION_SQL = f"""

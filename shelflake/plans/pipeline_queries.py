@@ -90,8 +90,8 @@ _GOOD_CARDS = """good AS (
 _W = r"[^\pL\pN_]"
 
 
-def _bounded(core: str) -> str:
-    return f"(?:^|{_W})({core})(?:{_W}|$)"
+def _bounded(core: str, edge: str = _W) -> str:
+    return f"(?:^|{edge})({core})(?:{edge}|$)"
 
 
 STAGE_SILVER_SQL = f"""
@@ -100,7 +100,7 @@ SELECT run_id, rank, product_id, title, author,
        CASE WHEN regexp_matches(metadata, '^[^,]+') THEN {sql_text.strip("regexp_extract(metadata, '^[^,]+')")} END AS publisher,
        coalesce(TRY_CAST(nullif(regexp_extract(metadata, '{_bounded("[0-9]{4}")}', 1), '') AS INT), 0) AS pub_year,
        coalesce(list_filter(list_transform(string_split(metadata, ','), lambda s: {sql_text.strip("s")}),
-                            lambda s: regexp_matches(s, '{_bounded("edici[óo]n")}'))[1], 'n/a') AS edition,
+                            lambda s: regexp_matches(s, '{_bounded("edici[óo]n", r"[^\pL\pN]")}'))[1], 'n/a') AS edition,
        nullif(regexp_extract(metadata, '{_bounded("Nuevo|Usado|Como nuevo")}', 1), '') AS item_condition,
        coalesce(nullif(regexp_extract(metadata, '{_bounded("Tapa Blanda|Tapa Dura|Rústica con Solapas|Rústica")}', 1), ''),
                 'n/a') AS binding,

@@ -21,6 +21,7 @@ METADATA_CASES = [
      "Rústica con Solapas"),
     ("\tEditorial Tinta , 1999_2000, edición de bolsillo ,Tapa Dura", "Editorial Tinta", 0,
      "edición de bolsillo", None, "Tapa Dura"),
+    ("Lumen, 2010, 2da_edición_x, Usado_", "Lumen", 2010, "2da_edición_x", None, "n/a"),
     (None, None, 0, "n/a", None, "n/a"),
 ]
 
