@@ -1,8 +1,6 @@
 """Declared schemas of every stored table; readers never infer types."""
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -88,8 +86,6 @@ PARTITION_FIELDS = [StructField(name, StringType(), True) for name in PARTITIONS
 VIOLATIONS = _struct(("run_id", StringType()), ("reason", StringType()), ("cards", LongType()))
 
 __all__ = [
-    "ArrayType",
-    "BooleanType",
     "LISTING_PAGES",
     "WEB_PAGES",
     "BRONZE",
