@@ -50,6 +50,8 @@ def build_session(master: str | None = None, app_name: str = "shelflake", shuffl
 def apply_core_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable part of :data:`CORE_CONF` to an existing session."""
     for key, value in CORE_CONF.items():
+        if key.startswith("spark.hadoop.") or spark.conf.get(key, None) == value:
+            continue
         try:
             spark.conf.set(key, value)
         except Exception:  # static settings of a session that is already running

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelflake import schemas
-from shelflake.session import table_path
+from shelflake.session import apply_core_conf, table_path
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; columns are pruned and filters pushed by Catalyst."""
+    """Read Parquet at ``path`` with ``schema``; columns are pruned and filters pushed by Catalyst.
+
+    The session settings every job relies on (UTC time zone, ANSI casts, ...) are applied first,
+    so a caller's own session computes the same dates and keys.
+    """
+    apply_core_conf(spark)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shelflake.session import apply_core_conf
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream; ``table`` keeps only ``<table>.parquet``."""
+    apply_core_conf(spark)
     reader = spark.readStream.schema(schema)
     if table is not None:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
