@@ -101,3 +101,18 @@ def author_name_variants(cards: DataFrame) -> DataFrame:
     spellings = (raw.join(multi.select("author_key"), "author_key")
                  .groupBy("author_key").agg(F.array_sort(F.collect_list("author")).alias("spellings")))
     return spellings.join(multi, "author_key").select("author_key", "spellings", F.col("cards").cast("long"))
+
+
+def publisher_debuts_monthly(lst: DataFrame) -> DataFrame:
+    """Per month and publisher key: books listed for the first time that month.
+
+    A book's debut is its earliest listing (smallest run id); it is credited to the publisher
+    shown on that listing.  The first listing per book is a ``min_by`` aggregate with partial
+    results, so a book listed in every run costs one partial row per task.
+    """
+    first = lst.groupBy("product_id").agg(
+        F.min_by(F.struct("snapshot_date", "publisher"), F.struct("run_id", "rank")).alias("f"))
+    per = (first.select(F.date_format("f.snapshot_date", "yyyy-MM").alias("month"), F.col("f.publisher").alias("publisher"))
+           .groupBy("month", "publisher").agg(F.count(F.lit(1)).alias("__n"))
+           .withColumn("publisher_key", name_key("publisher")))
+    return per.groupBy("month", "publisher_key").agg(F.sum("__n").alias("debuts"))

@@ -153,3 +153,13 @@ def rank_gaps_audit(cards: DataFrame) -> DataFrame:
         F.sum((F.col("n") > 1).cast("long")).alias("repeated"), F.max("mr").alias("max_rank"))
         .where(F.col("repeated") > 0)
         .select("run_id", F.col("cards").cast("long"), "books", "repeated", "max_rank"))
+
+
+def rank_volatility(lst: DataFrame) -> DataFrame:
+    """Per product and ISO week (Monday): listings, best and worst rank, spread and std deviation."""
+    week = F.date_trunc("week", F.col("snapshot_date").cast("timestamp")).cast("date")
+    return (lst.withColumn("week", week).groupBy("week", "product_id")
+            .agg(F.count(F.lit(1)).alias("runs"), F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"),
+                 F.stddev_samp("rank").cast("double").alias("rank_stddev"))
+            .select("week", "product_id", "runs", "best_rank", "worst_rank",
+                    (F.col("worst_rank") - F.col("best_rank")).alias("rank_spread"), "rank_stddev"))

@@ -115,6 +115,16 @@ def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return names.author_name_variants(tables.scraped_cards(spark, folder))
 
 
+def rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each book's rank moves within a week: spread and standard deviation per ISO week."""
+    return rankings.rank_volatility(_listings(spark, folder, "snapshot_date"))
+
+
+def publisher_debuts_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many books each publisher brings onto the list for the first time, per month."""
+    return names.publisher_debuts_monthly(_listings(spark, folder, "snapshot_date", "publisher"))
+
+
 # Plain-SQL statements of what the queries above return, over the same tables as views.
 
 BOOK_DAILY_BEST_RANK_SQL = f"""
@@ -295,3 +305,16 @@ AUTHOR_NAME_VARIANTS_SQL = f"""
 WITH k AS (SELECT author, {sql_text.name_key("author")} AS author_key FROM scraped_cards)
 SELECT author_key, list_sort(list(DISTINCT author)) AS spellings, count(*) AS cards
 FROM k WHERE author_key <> '' GROUP BY author_key HAVING count(DISTINCT author) >= 2"""
+
+RANK_VOLATILITY_SQL = f"""
+WITH {sql_text.listings_cte("snapshot_date")}
+SELECT date_trunc('week', snapshot_date)::DATE AS week, product_id, count(*) AS runs, min(rank) AS best_rank,
+       max(rank) AS worst_rank, max(rank) - min(rank) AS rank_spread, stddev_samp(rank)::DOUBLE AS rank_stddev
+FROM listings GROUP BY 1, 2"""
+
+PUBLISHER_DEBUTS_MONTHLY_SQL = f"""
+WITH {sql_text.listings_cte("snapshot_date", "publisher")},
+first AS (SELECT product_id, arg_min_null(snapshot_date, (run_id, rank)) AS d, arg_min_null(publisher, (run_id, rank)) AS p
+          FROM listings GROUP BY product_id)
+SELECT strftime(d, '%Y-%m') AS month, {sql_text.name_key("p")} AS publisher_key, count(*) AS debuts
+FROM first GROUP BY 1, 2"""
