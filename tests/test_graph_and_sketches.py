@@ -83,7 +83,7 @@ def test_distinct_products_within_five_percent(spark, sf001):
         assert abs(got[d][0] - products) <= 0.05 * products and got[d][1] == cards
 
 
-def test_heavy_hitters_contract(spark, sf001):
+def test_heavy_hitters_bounds(spark, sf001):
     rows, _ = duckdb_rows(sf001, "SELECT author FROM scraped_cards")
     counts = Counter(k for (a,) in rows if (k := _key(a)) != "")
     n = sum(counts.values())
