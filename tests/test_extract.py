@@ -43,6 +43,7 @@ def test_parser_lenient_markup():
     spec = CardSpec(Selector("div", "card"), (Field("id", attribute="data-id", required=True),
                                                Field("name", selector=Selector("p", "n")),
                                                Field("link", selector=Selector("a"))))
+    # Made-up markup for the test: broken nesting, decoys and raw-text elements on purpose.
     html = """<script>var s = "<div class='card' data-id='no'></div></p>";</script>
     <div class="x card y" data-id="1"><p class="n">One<p>unclosed</p></p><a>first &amp; only</a><a>second</a></div>
     <div class="card" data-id><p class="n"></p></div>
@@ -61,6 +62,7 @@ def test_parser_lenient_markup():
 
 
 def test_checks_and_reasons(spark):
+    # Made-up pages for the test: one without cards, one missing an author, one with a bad price.
     no_cards = "<html><div class='box-productos'>nothing</div></html>"
     missing = golden.PAGE.replace('<div class="autor">Luis Soto</div><div class="autor">Otra Persona</div>', "")
     bad_price = golden.PAGE.replace('data-precio="5000"', 'data-precio="agotado"')
