@@ -91,20 +91,26 @@ def price_rejects(cards: DataFrame) -> DataFrame:
     return cards.select("run_id", "rank", "price", problem.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def distinct_cards(cards: DataFrame) -> DataFrame:
+    """One row per ``(run_id, rank)``: exact copies (whole runs landed twice) collapse.
+
+    This is a hash aggregate with map-side partial results, so copies are dropped before the
+    shuffle, however many there are of one run.
+    """
+    return cards.dropDuplicates(["run_id", "rank"])
+
+
 def distinct_cards_of_good_runs(cards: DataFrame) -> DataFrame:
-    """Drop exact repeats (one row per ``(run_id, rank)``) and every run with an untypeable price.
+    """Drop exact repeats and every run with an untypeable price.
 
-    Both are decided per run in one shuffle on ``run_id``: the run-wide flag is a window over the
-    run, and the repeat filter reuses that partitioning.
+    Copies collapse first (see :func:`distinct_cards`); the run-wide price flag is then a window
+    over each run's distinct cards, which leaves the rows clustered by run for the write.
     """
     bad = clean.price_problem("price").isNotNull().cast("int")
     run = Window.partitionBy("run_id")
-    card = Window.partitionBy("run_id", "rank").orderBy("product_id")
-    return (cards.withColumn("__bad", F.max(bad).over(run))
+    return (distinct_cards(cards).withColumn("__bad", F.max(bad).over(run))
             .where(F.col("__bad") == 0)
-            .withColumn("__n", F.row_number().over(card))
-            .where(F.col("__n") == 1)
-            .drop("__bad", "__n"))
+            .drop("__bad"))
 
 
 def raise_if_any(violations: DataFrame, what: str) -> None:
