@@ -67,49 +67,37 @@ def rank_chain_edges(lst: DataFrame) -> DataFrame:
             .groupBy(F.col("product_id").alias("src"), "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             checkpoint_every: int = 1) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             rounds_per_check: int = 20) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly; scores sum to 1.
 
-    ``nodes``: ``(node)``; ``edges``: ``(src, dst, w)`` with positive weights.  Iterates until the
-    L1 change of the score vector is below ``tol``.
+    ``nodes``: ``(node)``; ``edges``: ``(src, dst, w)`` with positive weights.
 
-    Every node also gets a self-row in the link table that carries its old score, so one round
-    is one join and one aggregate over a single reference to the previous scores; the lineage
-    grows by one step per round and is cut by a checkpoint every ``checkpoint_every`` rounds.
-    The same aggregate returns the change and the next round's dangling mass.
+    Spreading dangling mass couples every node to a global sum each round.  Instead this solves
+    ``x = 1/N + damping * P^T x`` (P the row-normalised link matrix, zero rows for dangling
+    nodes), which needs no global value: the PageRank vector is ``x / sum(x)``, because adding the
+    dangling mass uniformly only rescales the solution.  So ``rounds_per_check`` rounds run as
+    one job (each a join and an aggregate; a self-row per node keeps nodes without in-links),
+    the result is checkpointed, and the driver only reads the change since the last check.
+    Iteration stops when that change, relative to ``sum(x)``, is below ``tol``.
     """
     nodes = nodes.select("node").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"),
-                                            F.lit(False).alias("self"))
-    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"),
-                          F.lit(True).alias("self"))
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
     table = links.unionByName(selves).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    scores = (nodes.join(has_out, "node", "left")
-              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score"))
-              .checkpoint(eager=True))
-    dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    rounds = 0
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     while True:
-        base = (1.0 - damping) / n + damping * dangling / n
-        joined = table.join(scores.select(F.col("node").alias("src"), "score", "has_out"), "src")
-        nxt = (joined.groupBy("dst").agg(
-                   F.sum(F.when(~F.col("self"), F.col("p") * F.col("score"))).alias("inflow"),
-                   F.max(F.when(F.col("self"), F.col("score"))).alias("__old"),
-                   F.max(F.when(F.col("self"), F.col("has_out"))).alias("has_out"))
-               .select(F.col("dst").alias("node"), "has_out",
-                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"), "__old"))
-        rounds += 1
-        nxt = nxt.checkpoint(eager=True) if rounds % checkpoint_every == 0 else nxt.persist()
-        stats = nxt.agg(F.sum(F.abs(F.col("score") - F.col("__old"))).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
-        scores.unpersist()
-        scores = nxt.select("node", "has_out", "score")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
-            return scores.select("node", "score")
+        previous = x
+        for _ in range(rounds_per_check):
+            flow = (table.join(x.select(F.col("node").alias("src"), "x"), "src")
+                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("x")).alias("inflow")))
+            x = flow.select(F.col("dst").alias("node"), (F.lit(1.0 / n) + damping * F.col("inflow")).alias("x"))
+        x = x.checkpoint(eager=True)
+        stats = (x.join(previous.withColumnRenamed("x", "prev"), "node")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("prev"))).alias("delta"), F.sum("x").alias("total")).first())
+        if stats["delta"] <= tol * stats["total"]:
+            return x.select("node", (F.col("x") / F.lit(stats["total"])).alias("score"))
