@@ -100,3 +100,22 @@ def test_foreign_markup_cards(spark, sf001):
     assert df.columns == ["page_id", "rank", "text"]
     assert df.count() == 1413
     assert LIST_ITEM_SPEC.card.tag == "li"
+
+
+def test_page_profile_and_custom_spec(spark):
+    from shelflake.operators.extract import explode_cards, parse_pages
+
+    pages = _pages(spark, [_landing(golden.RUN_ID, golden.PAGE), _landing(golden.RUN_ID, golden.PAGE),
+                           _landing("20260719_000009", None, status=404)])
+    prof = {r["run_id"]: r for r in landings.page_profile(pages).collect()}
+    assert len(prof) == 2
+    ok = prof[golden.RUN_ID]
+    assert (ok["cards"], ok["discounted"], ok["distinct_products"]) == (4, 3, 3)
+    assert ok["html_bytes"] == len(golden.PAGE.encode("utf-8"))
+    missing = prof["20260719_000009"]
+    assert (missing["cards"], missing["html_bytes"]) == (0, None)
+    # Another layout over the same page: every h3 inside a card is read as a record of its own.
+    spec = CardSpec(Selector("h3", "nombre"), (Field("link_text", selector=Selector("b")),))
+    rows = explode_cards(parse_pages(pages.where(F.col("status") == 200).limit(1).select("run_id", "html"), spec),
+                         spec, ["run_id"]).orderBy("rank").collect()
+    assert [(r["rank"], r["link_text"]) for r in rows] == [(1, None), (2, "Viento"), (3, None), (4, None)]
