@@ -72,7 +72,9 @@ def incremental_pipeline(pages_stream: DataFrame, root: str) -> IncrementalLake:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = latest_landing(batch)
-        seen = registry.current(spark, REGISTRY, ["run_id"]).select("run_id", F.col("fetched_at").alias("__seen"))
+        # As of the earlier batches only: a replay of this batch must redo exactly the same runs.
+        seen = (registry.current(spark, REGISTRY, ["run_id"], before_batch=batch_id)
+                .select("run_id", F.col("fetched_at").alias("__seen")))
         fresh = (latest.join(seen, "run_id", "left")
                  .where(F.col("__seen").isNull() | (F.col("fetched_at") > F.col("__seen"))).drop("__seen"))
         result = stages.run_pipeline(fresh, target.lake_root)

@@ -38,12 +38,16 @@ class UpdateLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
-    def current(self, spark: SparkSession, schema: StructType, keys: list[str]) -> DataFrame:
+    def current(self, spark: SparkSession, schema: StructType, keys: list[str],
+                before_batch: int | None = None) -> DataFrame:
+        """Latest row per key, optionally as of the batches before ``before_batch``."""
         full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
         values = [f.name for f in schema.fields if f.name not in keys]
         if not _exists(spark, self.path):
             return spark.createDataFrame([], schema)
         log = spark.read.schema(full).parquet(self.path)
+        if before_batch is not None:
+            log = log.where(F.col("batch_id") < before_batch)
         latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
         return latest.select(*keys, *[F.col("__v")[v].alias(v) for v in values])
 

@@ -79,3 +79,21 @@ def test_incremental_pipeline_equals_batch(spark, sf001, scratch):
     _same(nothing_new.fact().collect(), batch)
     reasons = {r["reason"] for r in target.violations().collect()}
     assert {"bad_run_id", "bad_status", "no_cards", "missing_field", "bad_price"} >= reasons
+
+
+def test_incremental_replays_a_batch_after_a_crash(spark, sf001, scratch):
+    """A batch whose commit was never recorded is run again on restart and changes nothing."""
+    pages = tables.listing_pages(spark, sf001)
+    landing = os.path.join(scratch, "landing")
+    root = os.path.join(scratch, "inc")
+    _land(pages, landing, "all")
+    first = incremental_pipeline(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), root).fact().collect()
+    # Simulate a stop after the batch's output was written but before its commit was recorded.
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    again = incremental_pipeline(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), root)
+    _same(again.fact().collect(), first)
+    assert os.path.exists(os.path.join(commits, str(last)))
