@@ -82,6 +82,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Partitions for data about to be written one folder per run.
+
+    Writing a folder per run costs file-system operations rather than bytes, so such data is
+    spread over at least every core even when it is small enough for adaptive execution to
+    coalesce it into a few partitions.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def table_path(sf_dir: str, table: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(sf_dir, f"{table}.parquet")
