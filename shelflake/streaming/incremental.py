@@ -38,10 +38,13 @@ class IncrementalLake:
         return f"{self.root}/lake"
 
     def registry(self) -> UpdateLog:
-        return UpdateLog(f"{self.root}/registry")
+        return UpdateLog(f"{self.root}/registry", REGISTRY, ["run_id"])
+
+    def violation_log(self) -> UpdateLog:
+        return UpdateLog(f"{self.root}/violations", VIOLATION_LOG, ["run_id", "fetched_at", "reason"])
 
     def accepted_runs(self, spark) -> DataFrame:
-        current = self.registry().current(spark, REGISTRY, ["run_id"])
+        current = self.registry().current(spark)
         return current.where(F.col("accepted")).select("run_id")
 
     def layer(self, table: str) -> DataFrame:
@@ -60,7 +63,7 @@ class IncrementalLake:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.getActiveSession()
-        return UpdateLog(f"{self.root}/violations").current(spark, VIOLATION_LOG, ["run_id", "fetched_at", "reason"])
+        return self.violation_log().current(spark)
 
 
 def incremental_pipeline(pages_stream: DataFrame, root: str) -> IncrementalLake:
@@ -68,12 +71,12 @@ def incremental_pipeline(pages_stream: DataFrame, root: str) -> IncrementalLake:
     spark = pages_stream.sparkSession
     target = IncrementalLake(root)
     registry = target.registry()
-    violation_log = UpdateLog(f"{root}/violations")
+    violation_log = target.violation_log()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = latest_landing(batch)
         # As of the earlier batches only: a replay of this batch must redo exactly the same runs.
-        seen = (registry.current(spark, REGISTRY, ["run_id"], before_batch=batch_id)
+        seen = (registry.current(spark, before_batch=batch_id)
                 .select("run_id", F.col("fetched_at").alias("__seen")))
         fresh = (latest.join(seen, "run_id", "left")
                  .where(F.col("__seen").isNull() | (F.col("fetched_at") > F.col("__seen"))).drop("__seen"))

@@ -34,9 +34,9 @@ def latest_landings(pages_stream: DataFrame, state_root: str) -> DataFrame:
     row = F.struct("url", "status", "fetched_at", F.octet_length("html").cast("long").alias("html_bytes"))
     agg = (pages_stream.groupBy("run_id").agg(F.max_by(row, "fetched_at").alias("l"))
            .select("run_id", "l.url", "l.status", "l.fetched_at", "l.html_bytes"))
-    log = UpdateLog(f"{state_root}/latest_landings")
+    log = UpdateLog(f"{state_root}/latest_landings", LATEST_LANDING, ["run_id"])
     drain(agg, f"{state_root}/checkpoint-latest", log.write)
-    return log.current(spark, LATEST_LANDING, ["run_id"])
+    return log.current(spark)
 
 
 def first_top10_runs(cards_stream: DataFrame, state_root: str, cutoff: int = 10) -> DataFrame:
@@ -44,9 +44,9 @@ def first_top10_runs(cards_stream: DataFrame, state_root: str, cutoff: int = 10)
     spark = cards_stream.sparkSession
     agg = (cards_stream.where(F.col("rank") <= cutoff)
            .groupBy("product_id", "run_id").agg(F.min("rank").alias("rank")))
-    log = UpdateLog(f"{state_root}/top10_runs")
+    log = UpdateLog(f"{state_root}/top10_runs", RUN_TOP10, ["product_id", "run_id"])
     drain(agg, f"{state_root}/checkpoint-top10", log.write)
-    pairs = log.current(spark, RUN_TOP10, ["product_id", "run_id"])
+    pairs = log.current(spark)
     return (pairs.groupBy("product_id")
             .agg(F.min(F.struct("run_id", "rank")).alias("f"), F.count(F.lit(1)).alias("runs_in_top10"))
             .select("product_id", F.col("f.run_id").alias("first_run"), F.col("f.rank").alias("first_rank"),
@@ -64,9 +64,9 @@ def daily_landings(pages_stream: DataFrame, state_root: str, late_hours: float =
            .groupBy("fetch_date", "run_id")
            .agg(F.count(F.lit(1)).alias("landings"), F.sum("ok").alias("ok_landings"),
                 F.sum("late").alias("late_landings")))
-    log = UpdateLog(f"{state_root}/day_run_landings")
+    log = UpdateLog(f"{state_root}/day_run_landings", DAY_RUN_LANDINGS, ["fetch_date", "run_id"])
     drain(agg, f"{state_root}/checkpoint-daily", log.write)
-    per = log.current(spark, DAY_RUN_LANDINGS, ["fetch_date", "run_id"])
+    per = log.current(spark)
     return per.groupBy("fetch_date").agg(
         F.sum("landings").alias("landings"), F.sum("ok_landings").alias("ok_landings"),
         F.sum("late_landings").alias("late_landings"), F.count(F.lit(1)).alias("runs"))

@@ -97,3 +97,21 @@ def test_incremental_replays_a_batch_after_a_crash(spark, sf001, scratch):
     again = incremental_pipeline(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), root)
     _same(again.fact().collect(), first)
     assert os.path.exists(os.path.join(commits, str(last)))
+
+
+def test_update_log_snapshots_keep_the_same_state(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from shelflake.streaming.sinks import UpdateLog
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    plain = UpdateLog(os.path.join(scratch, "plain"), schema, ["k"], snapshot_every=1000)
+    snapped = UpdateLog(os.path.join(scratch, "snapped"), schema, ["k"], snapshot_every=3)
+    for batch_id in range(8):
+        rows = [(f"k{(batch_id * 3 + i) % 7}", batch_id * 10 + i) for i in range(3)]
+        batch = spark.createDataFrame(rows, schema)
+        plain.write(batch, batch_id)
+        snapped.write(batch, batch_id)
+    assert os.path.isdir(os.path.join(scratch, "snapped_snapshots"))
+    _same(snapped.current(spark).collect(), plain.current(spark).collect())
+    _same(snapped.current(spark, before_batch=5).collect(), plain.current(spark, before_batch=5).collect())
