@@ -32,6 +32,7 @@ class IncrementalLake:
     """The lake written by :func:`incremental_pipeline` and the registry that masks it."""
 
     root: str
+    query: object = None
 
     @property
     def lake_root(self) -> str:
@@ -66,8 +67,11 @@ class IncrementalLake:
         return self.violation_log().current(spark)
 
 
-def incremental_pipeline(pages_stream: DataFrame, root: str) -> IncrementalLake:
-    """Drain ``pages_stream`` through the pipeline into ``root``; safe to call again later."""
+def incremental_pipeline(pages_stream: DataFrame, root: str, every: str | None = None) -> IncrementalLake:
+    """Drain ``pages_stream`` through the pipeline into ``root``; safe to call again later.
+
+    With ``every`` (a trigger interval) the stream keeps running in the background instead.
+    """
     spark = pages_stream.sparkSession
     target = IncrementalLake(root)
     registry = target.registry()
@@ -86,6 +90,6 @@ def incremental_pipeline(pages_stream: DataFrame, root: str) -> IncrementalLake:
         violation_log.write(checked.select("run_id", "fetched_at", F.explode("reasons").alias("reason"),
                                            F.col("checked_cards").alias("cards")), batch_id)
 
-    drain(pages_stream.select(*[f.name for f in schemas.LISTING_PAGES.fields]), f"{root}/checkpoint", process,
-          output_mode="append")
+    target.query = drain(pages_stream.select(*[f.name for f in schemas.LISTING_PAGES.fields]), f"{root}/checkpoint",
+                         process, output_mode="append", every=every)
     return target

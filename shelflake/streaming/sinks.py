@@ -90,10 +90,19 @@ class UpdateLog:
         return self._rows(spark, before_batch).select(*[f.name for f in self.schema.fields])
 
 
-def drain(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "update") -> StreamingQuery:
-    """Process everything available now, in micro-batches, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def drain(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "update",
+          every: str | None = None) -> StreamingQuery:
+    """Run the stream through ``on_batch``.
+
+    By default everything available now is processed in micro-batches and the call returns when
+    it is done (a scheduled, restartable batch).  With ``every`` (say ``"10 minutes"``) the query
+    keeps running with that trigger interval and is returned still running.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+              .option("checkpointLocation", checkpoint))
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

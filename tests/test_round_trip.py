@@ -47,7 +47,7 @@ def test_render_and_extract_gives_the_cards_back(spark, data_dir):
         pages.append((run_id, "https://shop.example/list", 200, f"<html><body>{body}</body></html>",
                       dt.datetime(2026, 1, 1)))
     checked = checks.with_page_checks(landings.latest_pages(spark.createDataFrame(pages, schemas.LISTING_PAGES)))
-    got = {(r["run_id"], r["rank"]): r for r in stages.bronze_rows(checked.where(F.lit(True))).collect()}
+    got = {(r["run_id"], r["rank"]): r for r in stages.bronze_rows(checked).collect()}
     expected = {}
     for run_id, cards in runs.items():
         for position, c in enumerate(cards, start=1):
