@@ -23,11 +23,14 @@ def html_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spec_driven_extract(spark: SparkSession, folder: str, spec: CardSpec = LISTING_SPEC) -> DataFrame:
-    """Records of the latest usable page of each run under any declared card spec."""
-    pages = landings.latest_landing(tables.listing_pages(spark, folder)
-                                    .select("run_id", "fetched_at", "status", "html"))
-    usable = pages.where(landings.is_ok())
-    return explode_cards(parse_pages(usable.select("run_id", "html"), spec), spec, ["run_id"])
+    """Records of the latest usable page of each run under any declared card spec.
+
+    Pages are parsed where they are read and only the extracted records are shuffled to pick
+    each run's latest landing.
+    """
+    latest = landings.latest_pages(tables.listing_pages(spark, folder), spec)
+    usable = latest.where(F.col("status").between(200, 299) & ~F.col("html_null"))
+    return explode_cards(usable, spec, ["run_id"])
 
 
 def foreign_markup_extract(spark: SparkSession, folder: str) -> DataFrame:
