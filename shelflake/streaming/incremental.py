@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from shelflake import schemas
-from shelflake.operators.landings import latest_landing
 from shelflake.plans import stages
 from shelflake.streaming.sinks import UpdateLog, _exists, drain
 
@@ -78,14 +77,14 @@ def incremental_pipeline(pages_stream: DataFrame, root: str, every: str | None =
     violation_log = target.violation_log()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_landing(batch)
+        # Parse first (page bodies stay where they were read), one checked row per run.
+        latest = stages.checked_pages(batch, check_prices=True)
         # As of the earlier batches only: a replay of this batch must redo exactly the same runs.
         seen = (registry.current(spark, before_batch=batch_id)
                 .select("run_id", F.col("fetched_at").alias("__seen")))
-        fresh = (latest.join(seen, "run_id", "left")
-                 .where(F.col("__seen").isNull() | (F.col("fetched_at") > F.col("__seen"))).drop("__seen"))
-        result = stages.run_pipeline(fresh, target.lake_root)
-        checked = result.tables["checked"]
+        checked = (latest.join(seen, "run_id", "left")
+                   .where(F.col("__seen").isNull() | (F.col("fetched_at") > F.col("__seen"))).drop("__seen"))
+        stages.run_checked(checked, target.lake_root)
         registry.write(checked.select("run_id", "fetched_at", (F.size("reasons") == 0).alias("accepted")), batch_id)
         violation_log.write(checked.select("run_id", "fetched_at", F.explode("reasons").alias("reason"),
                                            F.col("checked_cards").alias("cards")), batch_id)
