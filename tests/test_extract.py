@@ -119,3 +119,24 @@ def test_page_profile_and_custom_spec(spark):
     rows = explode_cards(parse_pages(pages.where(F.col("status") == 200).limit(1).select("run_id", "html"), spec),
                          spec, ["run_id"]).orderBy("rank").collect()
     assert [(r["rank"], r["link_text"]) for r in rows] == [(1, None), (2, "Viento"), (3, None), (4, None)]
+
+
+def test_padded_only_author_keeps_padding_and_misses_lookup(spark):
+    typed = spark.createDataFrame(
+        [("20260719_000001", 1, "9", "Libro", " Ana ", None, 0, "n/a", None, "n/a", 100, 0, 0, dt.date(2026, 7, 19))],
+        schemas.SILVER)
+    assert [r["author_name"] for r in model.dim_author(typed).collect()] == [" Ana "]
+    book = model.dim_book(typed).first()
+    assert book["author_id"] is None and book["publisher_id"] is None
+    assert {(r["side"], r["raw_name"]) for r in model.book_key_misses(typed).collect()} == {("author", " Ana ")}
+
+
+def test_page_without_discounts_types_every_discount_as_zero(spark):
+    page = "".join(
+        f'<div class="box-producto" data-id_producto="{i}" data-precio="{i}990"><h3 class="nombre">T{i}</h3>'
+        f'<div class="autor">A</div><div class="metas">P, 2020</div></div>' for i in range(1, 4))
+    pages = _pages(spark, [_landing("20260719_000001", page)])
+    checked = checks.with_page_checks(landings.latest_pages(pages))
+    typed = silver.to_silver(stages.bronze_rows(checked))
+    assert [(r["discount_pct"], r["list_price"]) for r in typed.collect()] == [(0, 0)] * 3
+    assert dict(typed.dtypes)["discount_pct"] == "int"
