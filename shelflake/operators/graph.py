@@ -1,6 +1,6 @@
 """Graph algorithms as iterated DataFrame joins: connected components and PageRank.
 
-Both iterate on the executors; the driver only sees one number per round (how many labels
+Both iterate on the executors; the driver only sees one number per check (whether the edge set
 changed, or how far the scores moved) to decide when to stop.  Each round's state is
 checkpointed to the shared folder, so lineage stays one round deep and a lost executor costs
 at most one round.
@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 from shelflake.functions.text import name_key
 
 
-def min_label_components(memberships: DataFrame, labels: DataFrame) -> DataFrame:
-    """Connected components of nodes linked through shared groups, labelled by a minimum.
+def _undirected(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
 
-    ``memberships`` has ``(node, group)`` rows: two nodes are linked when they share a group.
-    ``labels`` gives every node's starting label ``(node, label)``.  Each round every group takes
-    the least label among its nodes and every node the least label among its groups; the loop
-    ends when no label changes, so each component ends with its least starting label.  Group
-    minima are hash aggregates with map-side partial results, so a group holding a large share of
-    the rows costs one partial row per task.
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """Connected components by alternating large-star and small-star contraction.
+
+    ``edges``: undirected ``(src, dst)`` rows between comparable node ids.  Returns
+    ``(node, root)`` with ``root`` the least node id of the node's component.  Each step sends
+    every node's edges to the least id in its neighbourhood (so a node emits at most its degree in
+    edges, never pairs of neighbours), and the number of rounds grows with the logarithm of the
+    component size rather than its diameter.  Neighbourhood minima are partial aggregates.
     """
-    current = labels.select("node", "label").checkpoint(eager=True)
+    current = _undirected(edges).checkpoint(eager=True)
     while True:
-        group_min = (memberships.join(current, "node")
-                     .groupBy("group").agg(F.min("label").alias("g_label")))
-        proposed = (memberships.join(group_min, "group")
-                    .groupBy("node").agg(F.min("g_label").alias("p_label")))
-        updated = (current.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"),
-                           (F.col("p_label") < F.col("label")).alias("__changed")))
-        updated = updated.checkpoint(eager=True)
-        if updated.where(F.col("__changed")).limit(1).count() == 0:
-            return updated.select("node", "label")
-        current = updated.select("node", "label")
+        lows = current.groupBy("src").agg(F.min("dst").alias("m"))
+        large = (current.where(F.col("dst") > F.col("src")).join(lows, "src")
+                 .select(F.col("dst").alias("src"), F.least(F.col("src"), F.col("m")).alias("dst")))
+        large = _undirected(large).checkpoint(eager=True)
+        below = large.where(F.col("dst") < F.col("src"))
+        lows2 = below.groupBy("src").agg(F.min("dst").alias("m"))
+        small = (below.join(lows2, "src").select(F.col("dst").alias("src"), "m")
+                 .unionByName(lows2.select("src", "m"))
+                 .select("src", F.col("m").alias("dst")))
+        nxt = _undirected(small).checkpoint(eager=True)
+        if nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0:
+            roots = nxt.groupBy("src").agg(F.min("dst").alias("m"))
+            return roots.select(F.col("src").alias("node"), F.least("src", "m").alias("root"))
+        current = nxt
 
 
 def author_name_clusters(cards: DataFrame) -> DataFrame:
@@ -44,19 +51,21 @@ def author_name_clusters(cards: DataFrame) -> DataFrame:
 
     Returns ``author`` (raw text), ``cluster`` (least name key in the component) and
     ``cluster_size`` (raw spellings in it).  Spellings whose key is empty are not nodes.
+    The graph links each spelling to its products and to its key (never spelling to spelling),
+    and its components come from :func:`star_components`.
     """
     pairs = cards.select("author", "product_id").distinct()
     nodes = (pairs.select("author").distinct().withColumn("author_key", name_key("author"))
              .where(F.col("author_key") != "").checkpoint(eager=True))
+    spelling = F.concat(F.lit("a:"), "author")
     by_product = pairs.join(nodes.select("author"), "author").select(
-        F.col("author").alias("node"), F.concat(F.lit("p:"), "product_id").alias("group"))
-    by_key = nodes.select(F.col("author").alias("node"), F.concat(F.lit("k:"), "author_key").alias("group"))
-    memberships = by_product.unionByName(by_key).checkpoint(eager=True)
-    labels = min_label_components(memberships, nodes.select(F.col("author").alias("node"),
-                                                             F.col("author_key").alias("label")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("author"), F.col("label").alias("cluster"),
-                                              "cluster_size")
+        spelling.alias("src"), F.concat(F.lit("p:"), "product_id").alias("dst"))
+    by_key = nodes.select(spelling.alias("src"), F.concat(F.lit("k:"), "author_key").alias("dst"))
+    roots = star_components(by_product.unionByName(by_key))
+    members = nodes.join(roots.withColumnRenamed("node", "__node"), F.concat(F.lit("a:"), "author") == F.col("__node"))
+    clusters = members.groupBy("root").agg(F.min("author_key").alias("cluster"),
+                                           F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters, "root").select("author", "cluster", "cluster_size")
 
 
 def rank_chain_edges(lst: DataFrame) -> DataFrame:

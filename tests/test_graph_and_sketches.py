@@ -96,3 +96,22 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert k in got
     smallest_present = min(counts[k] for k in got)
     assert all(c <= smallest_present + 0.01 * n for k, c in counts.items() if k not in got)
+
+
+def test_star_components_on_long_chains_and_stars(spark):
+    from shelflake.operators.graph import star_components
+
+    # A 300-node path (large diameter), a star, a cycle and a pair, with shuffled ids.
+    import random
+
+    rng = random.Random(7)
+    ids = [f"n{i:04d}" for i in range(600)]
+    rng.shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(299)]
+    edges += [(ids[300], ids[301 + i]) for i in range(100)]
+    edges += [(ids[401 + i], ids[401 + (i + 1) % 50]) for i in range(50)]
+    edges += [(ids[451], ids[452])]
+    got = {r["node"]: r["root"] for r in star_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    comps = [ids[0:300], ids[300:401], ids[401:451], ids[451:453]]
+    expected = {n: min(c) for c in comps for n in c}
+    assert got == expected
