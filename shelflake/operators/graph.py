@@ -1,6 +1,6 @@
 """Graph algorithms as iterated DataFrame joins: connected components and PageRank.
 
-Both iterate on the executors; the driver only sees one number per check (whether the edge set
+Both iterate on the executors; the Spark driver only sees one number per check (whether the edge set
 changed, or how far the scores moved) to decide when to stop.  Each round's state is
 checkpointed to the shared folder, so lineage stays one round deep and a lost executor costs
 at most one round.
@@ -87,7 +87,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     nodes), which needs no global value: the PageRank vector is ``x / sum(x)``, because adding the
     dangling mass uniformly only rescales the solution.  So ``rounds_per_check`` rounds run as
     one job (each a join and an aggregate; a self-row per node keeps nodes without in-links),
-    the result is checkpointed, and the driver only reads the change since the last check.
+    the result is checkpointed, and the Spark driver only reads the change since the last check.
     Iteration stops when that change, relative to ``sum(x)``, is below ``tol``.
     """
     nodes = nodes.select("node").distinct().checkpoint(eager=True)
