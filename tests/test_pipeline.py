@@ -83,3 +83,22 @@ def test_silver_scan_reads_only_chosen_partitions(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
     assert {str(r["snapshot_date"]) for r in df.collect()} <= {f"2025-03-0{d}" for d in range(1, 8)}
+
+
+def test_pages_landed_as_html_files(spark, scratch):
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    # Made-up page files for the test: the golden page under two run ids, and a note file that is skipped.
+    for run_id in ("20260719_000001", "20260720_000001"):
+        with open(os.path.join(folder, f"{run_id}.html"), "w", encoding="utf-8") as f:
+            f.write(golden.PAGE)
+    with open(os.path.join(folder, "readme.txt"), "w", encoding="utf-8") as f:
+        f.write("not a page")
+    pages = tables.html_files(spark, folder)
+    assert pages.schema.simpleString() == schemas.LISTING_PAGES.simpleString()
+    assert pages.count() == 2
+    result = stages.run_pipeline(pages, os.path.join(scratch, "lake"))
+    fact = stages.read_layer(spark, os.path.join(scratch, "lake"), "fact_ranking")
+    assert {(r["run_id"], r["book_id"], r["rank"]) for r in fact.collect()} == {
+        (run, b, k) for run in ("20260719_000001", "20260720_000001") for b, k in golden.FACT}
+    assert result.violations.count() == 0
