@@ -25,6 +25,7 @@ def is_valid(run_id: Column | str) -> Column:
 
 
 def logical_date(run_id: Column | str) -> Column:
+    """The run's logical date; NULL if the id is malformed."""
     return F.to_date(logical_time(run_id))
 
 

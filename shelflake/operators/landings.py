@@ -42,6 +42,7 @@ def latest_pages(pages: DataFrame, spec: CardSpec = LISTING_SPEC) -> DataFrame:
 
 
 def card_count(cards: str = "cards") -> Column:
+    """Number of cards in a parsed page; 0 when the page was not parsed."""
     return F.when(F.col(cards).isNull(), F.lit(0)).otherwise(F.size(cards)).cast("long")
 
 

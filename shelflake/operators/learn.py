@@ -144,5 +144,6 @@ def survival_model(examples: DataFrame):
 
 
 def predict_days_left(model, examples: DataFrame) -> DataFrame:
+    """Examples with ``predicted_days_left`` (never negative) from a survival model."""
     feats = examples.withColumns({"log_best": F.log1p("best_rank"), "log_days_listed": F.log1p("days_listed")})
     return model.transform(feats).withColumn("predicted_days_left", F.greatest(F.expm1("prediction"), F.lit(0.0)))

@@ -16,37 +16,45 @@ def _distinct_cards(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def clean_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """Text before the first comma, stripped; NULL for '' or a leading comma."""
     return _distinct_cards(spark, folder, "metadata").withColumn("publisher", clean.publisher("metadata"))
 
 
 def clean_year(spark: SparkSession, folder: str) -> DataFrame:
+    """First standalone four-digit number anywhere in the text; 0 when none."""
     return _distinct_cards(spark, folder, "metadata").withColumn("pub_year", clean.pub_year("metadata"))
 
 
 def clean_edition(spark: SparkSession, folder: str) -> DataFrame:
+    """First segment naming an edition, stripped; 'n/a' when none."""
     return _distinct_cards(spark, folder, "metadata").withColumn("edition", clean.edition("metadata"))
 
 
 def clean_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Leftmost condition keyword; NULL when none."""
     return _distinct_cards(spark, folder, "metadata").withColumn("item_condition", clean.item_condition("metadata"))
 
 
 def clean_binding(spark: SparkSession, folder: str) -> DataFrame:
+    """Leftmost binding keyword; 'n/a' when none."""
     return _distinct_cards(spark, folder, "metadata").withColumn("binding", clean.binding("metadata"))
 
 
 def clean_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw final price typed as a whole number, with ``ok`` false where it cannot be typed."""
     value = clean.price_value("price")
     return _distinct_cards(spark, folder, "price").select(
         "run_id", "rank", "price", value.alias("price_value"), value.isNotNull().alias("ok"))
 
 
 def clean_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading digits of a discount badge as an int; 0 when absent, unsigned-less or too large."""
     return _distinct_cards(spark, folder, "discount_pct").withColumn(
         "discount_value", clean.discount_value("discount_pct"))
 
 
 def clean_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Digits of a crossed-out price as an int; 0 when unusable."""
     return _distinct_cards(spark, folder, "list_price").withColumn(
         "list_price_value", clean.list_price_value("list_price"))
 
@@ -61,30 +69,37 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and case-insensitive publisher name; all NULL publishers are one row."""
     return model.dim_publisher(_typed(spark, folder))
 
 
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and case-insensitive author text (never split; padding kept)."""
     return model.dim_author(_typed(spark, folder))
 
 
 def dim_book(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and product: stripped title and author/publisher keys."""
     return model.dim_book(_typed(spark, folder))
 
 
 def fact_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, each product's lowest rank and date; ranks keep the gaps left by repeats."""
     return model.fact_ranking(_typed(spark, folder))
 
 
 def book_key_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Books whose author or publisher lookup missed although a name was present."""
     return model.book_key_misses(_typed(spark, folder))
 
 
 def current_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest known title and keys of every product: its row in the greatest run id."""
     return model.current_books(_typed(spark, folder))
 
 
 def top_publishers_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``top`` publishers holding the most fact rows with rank <= ``places`` over all runs."""
     return model.top_publishers_top3(_typed(spark, folder))
 
 

@@ -13,6 +13,7 @@ from shelflake.sources import tables
 
 
 def author_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Author spellings grouped into clusters linked by shared books or equal name keys."""
     checkpoint_root(spark)
     return graph.author_name_clusters(tables.scraped_cards(spark, folder))
 

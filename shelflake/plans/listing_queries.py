@@ -15,70 +15,87 @@ def _listings(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def book_daily_best_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and day: best rank, runs listing it and mean rank."""
     return rankings.book_daily_best_rank(_listings(spark, folder, "snapshot_date"))
 
 
 def days_on_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime per product: first/last day, distinct days and runs, best rank, top-ten runs."""
     return rankings.days_on_list(_listings(spark, folder, "snapshot_date"))
 
 
 def new_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, products not listed in the run just before it (the first run gives none)."""
     return rankings.new_entries(_listings(spark, folder))
 
 
 def dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, products of the run just before it that are gone, with their previous rank."""
     return rankings.dropouts(_listings(spark, folder))
 
 
 def rank_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank change of products listed in a run and in the run before it (positive = climbed)."""
     return rankings.rank_moves(_listings(spark, folder))
 
 
 def biggest_climbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ``top`` largest climbs (ties by run id, then product id)."""
     return rankings.biggest_climbers(_listings(spark, folder, "snapshot_date"))
 
 
 def longest_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest stretch of consecutive calendar days each product was listed."""
     return rankings.longest_streak(tables.typed_cards(spark, folder))
 
 
 def weekly_top_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISO week (Monday), the ``top`` products with the most runs ranked <= ``cutoff``."""
     return rankings.weekly_top_books(_listings(spark, folder, "snapshot_date"))
 
 
 def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Jaccard similarity of the top ``cutoff`` sets of each run and the run before it."""
     return rankings.list_overlap(_listings(spark, folder))
 
 
 def rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlation between each run and the run before it, over products in both."""
     return rankings.rank_correlation(_listings(spark, folder))
 
 
 def rank_gaps_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs where one product occupies several places: ranks, products, repeated products, max rank."""
     return rankings.rank_gaps_audit(tables.scraped_cards(spark, folder))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: min, max and latest price, listings, and the number of price changes."""
     return prices.price_history(_listings(spark, folder, "price"))
 
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing whose price differs from the product's previous listing."""
     return prices.price_changes(_listings(spark, folder, "price"))
 
 
 def discount_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: listings, discounted listings, mean and max discount, mean price."""
     return prices.discount_summary(_listings(spark, folder, "snapshot_date", "price", "discount_pct"))
 
 
 def discount_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose stated discount is more than ``tolerance`` points off the implied one."""
     return prices.discount_consistency(_listings(spark, folder, "price", "list_price", "discount_pct"))
 
 
 def cards_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and distinct books by month, binding and condition, with subtotals and total."""
     return prices.cards_rollup(_listings(spark, folder, "snapshot_date", "binding", "item_condition"))
 
 
 def pub_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings, books and mean age per publication year (0 = unknown, age NULL)."""
     return prices.pub_year_profile(_listings(spark, folder, "snapshot_date", "pub_year"))
 
 
@@ -88,30 +105,37 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of listings per author key (case, padding and normal form merged)."""
     return names.author_share_monthly(_listings(spark, folder, "snapshot_date", "author"))
 
 
 def publisher_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: listings with a publisher, distinct publishers, HHI and the top-``top`` share."""
     return names.publisher_concentration(_listings(spark, folder, "snapshot_date", "publisher"))
 
 
 def author_top10_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author key: days and books with a top-``cutoff`` listing, and the first such day."""
     return names.author_top10_days(_listings(spark, folder, "snapshot_date", "author"))
 
 
 def author_publisher_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each author key appears with each publisher key: listings and books."""
     return names.author_publisher_pairs(_listings(spark, folder, "author", "publisher"))
 
 
 def title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Products shown under more than one (edge-stripped) title, with the sorted titles."""
     return names.title_variants(tables.scraped_cards(spark, folder))
 
 
 def product_author_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products credited to several author keys across all raw cards."""
     return names.product_author_conflicts(tables.scraped_cards(spark, folder))
 
 
 def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Author keys written with several raw spellings, with the spellings and card count."""
     return names.author_name_variants(tables.scraped_cards(spark, folder))
 
 

@@ -50,14 +50,17 @@ def empty_page_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_status_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose latest landing is not a usable response: ``run_id, status, url, fetched_at``."""
     return landings.page_status_gate(tables.listing_pages(spark, folder))
 
 
 def page_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing ``(run_id, fetched_at)``: size, cards, discounted cards, distinct products."""
     return landings.page_profile(tables.listing_pages(spark, folder))
 
 
 def run_id_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct run id with its validity, logical time, date and partition values."""
     return landings.run_id_parse(tables.listing_pages(spark, folder))
 
 
@@ -68,14 +71,17 @@ def run_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day from the first to the last valid run date: landings, runs, usable runs."""
     return landings.run_coverage(tables.listing_pages(spark, folder))
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs landed more than once, telling identical repeats from refetches with another body."""
     return landings.duplicate_landings(tables.listing_pages(spark, folder))
 
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Landings that arrived more than ``max_hours`` after their run's logical time."""
     return landings.late_landings(tables.listing_pages(spark, folder))
 
 

@@ -12,21 +12,25 @@ from shelflake.streaming.sinks import file_stream
 
 
 def streaming_dedup_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Final latest landing of every run (greatest ``fetched_at``), whatever the arrival order."""
     stream = file_stream(spark, folder, schemas.LISTING_PAGES, "listing_pages")
     return jobs.latest_landings(stream, scratch_path(spark, "stream"))
 
 
 def streaming_top10_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: first run (smallest run id) in the top ``cutoff``, its rank there, and the count."""
     stream = file_stream(spark, folder, schemas.BRONZE, "scraped_cards")
     return jobs.first_top10_runs(stream, scratch_path(spark, "stream"))
 
 
 def streaming_daily_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC fetch date: landings, usable landings, late landings, distinct runs."""
     stream = file_stream(spark, folder, schemas.LISTING_PAGES, "listing_pages")
     return jobs.daily_landings(stream, scratch_path(spark, "stream"))
 
 
 def incremental_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking fact of every accepted run after streaming the landed pages through all layers."""
     stream = file_stream(spark, folder, schemas.LISTING_PAGES, "listing_pages")
     return incremental_pipeline(stream, scratch_path(spark, "stream")).fact()
 
