@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,12 @@ class TextCodec:
         return b"".join(self.table.bytes[i] for i in ids).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def text_codec(path: str) -> TextCodec:
+    """The codec of a vocabulary file, kept by the worker for all its tasks."""
+    return TextCodec(path)
+
+
 def encode_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every text and decode it again; one row per document with digests of both.
 
@@ -186,7 +193,7 @@ def encode_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     `ids_sha256` (decimal ids joined by commas) and `decoded_sha256` (UTF-8 bytes of the decoded text).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TextCodec(tokenizer)
+        codec = text_codec(tokenizer)
         for part in slices(batches):
             counts, ids, texts = [], [], []
             for tokens in codec(part["text"].to_pylist()):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelflake.session import checkpoint_root, table_path
 
-#: Entries a Python worker keeps before it starts its cache afresh (about 100 MB for words).
-CACHE_ENTRIES = 400_000
+#: Entries a Python worker keeps before it starts its cache afresh (some 200 MB for words).
+CACHE_ENTRIES = 1_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:

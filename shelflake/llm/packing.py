@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelflake.llm.common import Cache, read, tokenizer_folder
-from shelflake.llm.words import slices
+from shelflake.llm.bpe import byte_characters
+from shelflake.llm.common import CACHE_ENTRIES, read, tokenizer_folder
+from shelflake.llm.words import slices, split_words, text_bytes
 
 #: Tokens a task holds back before it packs them, and tokens of a step group.
 BUFFER_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 15
 TASK_SHIFT = 33
+#: Bytes of text encoded at once: the more, the fewer words are looked up twice.
+SLICE = 1 << 21
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -41,10 +47,10 @@ PIECES = T.StructType([
 
 
 class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit numbers, for vocabularies that never join words.
+    """Token ids of whole texts, for vocabularies that never join words and ignore their case.
 
-    Texts are cut at ASCII white space, which such a tokenizer drops, and each distinct word is
-    encoded once per worker.
+    Texts are cut at ASCII white space, which such a tokenizer drops.  A worker encodes each distinct
+    word once and keeps its ids under the word's fingerprint.
     """
 
     def __init__(self, path: str):
@@ -54,17 +60,57 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = Cache(self.encode_words)
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        done = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in done]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        self.cache.learn({w for words in split for w in words})
-        get = self.cache.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        self.cache: dict[int, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        self.letters = {b: ord(c) for b, c in enumerate(byte_characters())}
+
+    def encode_token(self, token: str) -> bytes:
+        """Ids of one run of letters or of punctuation, which the vocabulary merges as a whole."""
+        shown = token if token.isascii() else token.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one word.
+
+        Latin letters, with or without punctuation after them, need none of the tokenizer's Unicode
+        rules; everything else goes through all of them.
+        """
+        core = word.rstrip(PUNCTUATION)
+        if core.isalpha() and (core.isascii() or max(core) < "\u0250" and "\u0130" not in core):
+            mark = word[len(core):]
+            if mark not in self.marks:
+                self.marks[mark] = self.encode_token(mark) if mark else b""
+            return self.encode_token(core.lower()) + self.marks[mark]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as 32-bit numbers; null and empty texts have none."""
+        fold = b"<|" not in text_bytes(texts)[0].tobytes()  # special tokens are told apart by case
+        table = split_words(texts, lower=fold)
+        hashes, first, word = np.unique(table.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        if len(self.cache) + len(keys) > CACHE_ENTRIES:
+            self.cache.clear()
+        if len(self.marks) > CACHE_ENTRIES // 10:
+            self.marks.clear()
+        data = table.data.tobytes()
+        ids = list(map(self.cache.get, keys))
+        for at in [i for i, x in enumerate(ids) if x is None]:
+            begin, end = table.begins[first[at]], table.ends[first[at]]
+            ids[at] = self.cache[keys[at]] = self.encode_word(data[begin:end].decode())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+        lengths = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        tokens = flat[np.repeat(starts[word] - ends[:-1], lengths) + np.arange(ends[-1])].astype("<u4").tobytes()
+        edges = (4 * ends[table.firsts]).tolist()
+        return [tokens[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept by the worker for all its tasks."""
+    return WordEncoder(path)
 
 
 def tier_of(tokens: int, longest: int) -> int:
@@ -122,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
     closing = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer)
+        encode = word_encoder(tokenizer)
         task = TaskContext.get().partitionId() << TASK_SHIFT
         sequence = tokens = 0
         names: list[int | None] = []
@@ -147,8 +193,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
                      for c, f in zip(zip(*rows, strict=True), PIECES, strict=True)], PIECES.names)
 
         held = 0
-        for part in slices(batches):
-            new = [x + closing for x in encode(part["text"].to_pylist())]
+        for part in slices(batches, size=SLICE):
+            new = [x + closing for x in encode(part["text"])]
             names.extend(part["doc_id"].to_pylist())
             ids.extend(new)
             held += sum(map(len, new)) // 4

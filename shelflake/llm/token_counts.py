@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +88,19 @@ class PieceCounter:
         return [sum(map(get, parts)) for parts in cut]
 
 
+@lru_cache(maxsize=2)
+def piece_counter(model: str) -> PieceCounter:
+    """The counter of a model file, kept by the worker for all its tasks."""
+    return PieceCounter(load_pieces(model))
+
+
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """`doc_id, n_tokens` for every row of `docs`, under the pieces and scores of a model file.
 
     Null and empty texts have 0 tokens; repeated rows are counted each for itself.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(load_pieces(model))
+        counter = piece_counter(model)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(counter(part["text"].to_pylist()), pa.int64())], ["doc_id", "n_tokens"])

@@ -42,13 +42,13 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in pieces of about half a megabyte of text, so that work arrays stay small."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in pieces of about `size` bytes of text, so that work arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0)), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(sizes // size)) + 1
         for at, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             yield batch.slice(at, end - at)
 
