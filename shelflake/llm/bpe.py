@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.llm.common import Cache, read, tokenizer_folder
+from shelflake.llm.common import CACHE_ENTRIES, Cache, read, tokenizer_folder
 from shelflake.llm.words import slices
 
 #: How byte-level vocabularies cut text before merging.
@@ -148,13 +148,13 @@ class TextCodec:
         self.pre_tokens = regex.compile(PRE_TOKEN).findall
         special = "|".join(map(regex.escape, sorted(self.table.special, key=len, reverse=True)))
         self.specials = regex.compile(f"({special})").split if special else lambda text: [text]
-        self.cache = Cache(self.encode_tokens)
+        self.cache = Cache(self.encode_tokens, CACHE_ENTRIES // 2)
         self.marks = tuple(self.table.special)
 
-    def encode_tokens(self, tokens: list[str]) -> Iterator[tuple[list[int], str, bytes]]:
-        """Ids, ids as text, and the bytes that the ids stand for."""
+    def encode_tokens(self, tokens: list[str]) -> Iterator[tuple[int, str, bytes]]:
+        """Number of ids, ids as text, and the bytes that the ids stand for."""
         for ids in merge_all([t.encode() for t in tokens], self.table):
-            yield ids, ",".join(map(str, ids)), b"".join(map(self.table.bytes.__getitem__, ids))
+            yield len(ids), ",".join(map(str, ids)), b"".join(map(self.table.bytes.__getitem__, ids))
 
     def cut(self, text: str) -> list[str]:
         """Pre-tokens of a text; strings of special tokens stay whole."""
@@ -162,18 +162,18 @@ class TextCodec:
             return self.pre_tokens(text)
         return [t for i, part in enumerate(self.specials(text)) for t in ([part] if i % 2 else self.pre_tokens(part))]
 
-    def __call__(self, texts: list[str | None]) -> Iterator[list[tuple[list[int], str, bytes]]]:
-        """For each text, its pre-tokens' ids, ids as text, and bytes."""
+    def __call__(self, texts: list[str | None]) -> Iterator[list[tuple[int, str, bytes]]]:
+        """For each text, what `encode_tokens` gives for its pre-tokens."""
         cut = [self.cut(t or "") for t in texts]
         self.cache.learn({t for tokens in cut for t in tokens})
         for mark, i in self.table.special.items():
-            self.cache[mark] = ([i], str(i), self.table.bytes[i])
+            self.cache[mark] = (1, str(i), self.table.bytes[i])
         for tokens in cut:
             yield [self.cache[t] for t in tokens]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of one text."""
-        return [i for ids, _, _ in next(iter(self([text]))) for i in ids]
+        return [int(i) for _, ids, _ in next(iter(self([text]))) for i in ids.split(",")]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for; broken UTF-8 becomes replacement characters."""
@@ -197,7 +197,7 @@ def encode_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         for part in slices(batches):
             counts, ids, texts = [], [], []
             for tokens in codec(part["text"].to_pylist()):
-                counts.append(sum(len(t[0]) for t in tokens))
+                counts.append(sum(t[0] for t in tokens))
                 ids.append(hashlib.sha256(",".join([t[1] for t in tokens]).encode()).hexdigest())
                 back = b"".join([t[2] for t in tokens]).decode("utf-8", "replace")
                 texts.append(hashlib.sha256(back.encode()).hexdigest())
