@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelflake.functions import clean, runid
 from shelflake.operators.extract import LISTING_SPEC, CardSpec
 from shelflake.operators.landings import card_count
-from shelflake.session import write_parallelism
+from shelflake.session import run_partitions
 
 BAD_RUN_ID = "bad_run_id"
 BAD_STATUS = "bad_status"
@@ -105,13 +105,13 @@ def distinct_cards_of_good_runs(cards: DataFrame) -> DataFrame:
     """Drop exact repeats and every run with an untypeable price.
 
     Copies collapse first (see :func:`distinct_cards`); the distinct cards are then clustered by
-    run into a fixed number of partitions (see :func:`shelflake.session.write_parallelism`), the
-    run-wide price flag is a window over that clustering, and the rows stay clustered by run for
+    run, in as many partitions as :func:`shelflake.session.run_partitions` gives; the run-wide price
+    flag is a window over that clustering, and the rows stay clustered by run for
     the write.
     """
     bad = clean.price_problem("price").isNotNull().cast("int")
     run = Window.partitionBy("run_id")
-    clustered = distinct_cards(cards).repartition(write_parallelism(cards.sparkSession), "run_id")
+    clustered = distinct_cards(cards).repartition(run_partitions(cards), "run_id")
     return (clustered.withColumn("__bad", F.max(bad).over(run))
             .where(F.col("__bad") == 0)
             .drop("__bad"))

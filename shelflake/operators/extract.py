@@ -236,11 +236,12 @@ def parse_pages(pages: DataFrame, spec: CardSpec = LISTING_SPEC, html_col: str =
 
     ``cards`` holds one struct per card (``rank`` plus the spec's fields) in document order; it is
     NULL for rows whose HTML is NULL or where ``parse_when`` is false, which are not parsed.
+    Pages are parsed where they are read, so their bodies are never shuffled.
     Select only the columns you need before calling: everything else passes through.
     """
     cols = [c for c in pages.columns if c != html_col]
-    prepared = spread(pages).select(*cols, F.octet_length(html_col).cast("long").alias("html_bytes"),
-                            F.col(html_col).alias("__html"),
+    prepared = pages.select(*cols, F.octet_length(html_col).cast("long").alias("html_bytes"),
+                              F.col(html_col).alias("__html"),
                             *([parse_when.alias("__parse")] if parse_when is not None else []))
     card_type = spec.card_type()
     out_struct = StructType(
@@ -256,19 +257,6 @@ def parse_pages(pages: DataFrame, spec: CardSpec = LISTING_SPEC, html_col: str =
     return prepared.mapInArrow(fn, out_struct)
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core when the input has fewer splits than that.
-
-    Large inputs arrive as many files and row groups and are parsed where they are read, so page
-    bodies never cross the network; only a small input read as one or two splits (a single
-    Parquet row group, say) is dealt round-robin across the cores first.
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
-
-
 def explode_cards(parsed: DataFrame, spec: CardSpec = LISTING_SPEC, keys: list[str] | None = None) -> DataFrame:
     """One row per card of parsed pages: the key columns, ``rank`` and the spec's fields."""
     keys = keys if keys is not None else [c for c in parsed.columns if c not in ("cards",)]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC wall clock (run ids are UTC), ANSI casts so a bad strict cast
 # fails loudly, AQE for runtime re-planning and skew splitting, and sub-key co-partitioning so a
@@ -22,10 +24,11 @@ CORE_CONF = {
     # Task commits move files straight into the job's staging folder; with dynamic partition
     # overwrite the runs only become visible when the job commits, so this stays safe.
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
-    # Pages are tens of kilobytes each; keep Arrow batches to the extractor small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
+#: Runs whose folders one task writes.
+RUNS_PER_TASK = 100
+
 
 def build_session(master: str | None = None, app_name: str = "shelflake", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -76,15 +79,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Partitions for data about to be written one folder per run.
+def run_partitions(df: DataFrame) -> int:
+    """Partitions for rows about to be written one folder per run: one for each RUNS_PER_TASK runs.
 
-    Writing a folder per run costs file-system operations rather than bytes, so such data is
-    spread over at least every core even when it is small enough for adaptive execution to
-    coalesce it into a few partitions.
+    Writing a folder per run costs file-system operations rather than bytes, so the number follows
+    the number of runs, at every size.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    runs = df.agg(F.approx_count_distinct("run_id", 0.02)).first()[0]
+    return max(1, math.ceil(runs / RUNS_PER_TASK))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def table_path(sf_dir: str, table: str) -> str:

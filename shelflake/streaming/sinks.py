@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelflake.session import apply_core_conf
+from shelflake.session import apply_core_conf, is_folder, table_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream; ``table`` keeps only ``<table>.parquet``."""
+    """Parquet files landing in ``folder`` as a stream, or one table of that folder.
+
+    A table ``<table>.parquet`` that is a folder of part files is streamed itself; one that is a
+    single file is picked by name, because a stream reads folders only.
+    """
     apply_core_conf(spark)
     reader = spark.readStream.schema(schema)
     if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        path = table_path(folder, table)
+        if is_folder(spark, path):
+            folder = path
+        else:
+            reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -102,3 +102,22 @@ def test_pages_landed_as_html_files(spark, scratch):
     assert {(r["run_id"], r["book_id"], r["rank"]) for r in fact.collect()} == {
         (run, b, k) for run in ("20260719_000001", "20260720_000001") for b, k in golden.FACT}
     assert result.violations.count() == 0
+
+
+def test_a_rerun_replaces_what_its_run_had(spark, scratch):
+    """Made-up landings: an accepted run is refetched empty, then well again."""
+    run = "20260719_000001"
+    expected = [(golden.PAGE, True, True, set()), ("<p>none</p>", False, False, {"no_cards"}), (golden.PAGE, True, True, set())]
+    for minute, (html, bronze, fact, reasons) in enumerate(expected):
+        pages = spark.createDataFrame([_page(run, html, minute=minute), _page("20260720_000001", golden.PAGE)], schemas.LISTING_PAGES)
+        stages.run_pipeline(pages, scratch)
+        for table, there in (("bronze", bronze), ("silver", fact), ("fact_ranking", fact)):
+            runs = {r["run_id"] for r in stages.read_layer(spark, scratch, table).select("run_id").collect()}
+            assert runs == {"20260720_000001"} | ({run} if there else set())
+        assert {r["reason"] for r in stages.stored_violations(spark, scratch).collect()} == reasons
+
+
+def test_stages_without_input_say_so(scratch):
+    for stage in (stages.stage_bronze, stages.stage_silver, stages.stage_gold):
+        with pytest.raises(ValueError, match="no input"):
+            stage(None, scratch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from shelflake.operators import checks, landings, model
-from shelflake.session import write_parallelism
+from shelflake.session import run_partitions
 from shelflake.sources import tables
 
 
@@ -41,16 +41,16 @@ def _without_subtrees(plan: str, marker: str) -> str:
     return "\n".join(out)
 
 
-def test_pages_are_parsed_before_any_hash_shuffle(spark, sf001):
+def test_pages_are_parsed_before_any_shuffle(spark, sf001):
     plan = _plan(landings.latest_pages(tables.listing_pages(spark, sf001)))
     under = _below(plan, "MapInArrow")
-    assert "hashpartitioning" not in under
+    assert "Exchange" not in under
     assert re.search(r"hashpartitioning\(run_id", plan)
 
 
 def test_gold_on_clustered_silver_adds_no_shuffle(spark, sf001):
     typed = tables.typed_cards(spark, sf001)
-    clustered = checks.distinct_cards(typed).repartition(write_parallelism(spark), "run_id").persist()
+    clustered = checks.distinct_cards(typed).repartition(run_partitions(typed), "run_id").persist()
     try:
         clustered.count()
         for name, table in model.gold_tables(clustered).items():

@@ -115,3 +115,10 @@ def test_update_log_snapshots_keep_the_same_state(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "snapped_snapshots"))
     _same(snapped.current(spark).collect(), plain.current(spark).collect())
     _same(snapped.current(spark, before_batch=5).collect(), plain.current(spark, before_batch=5).collect())
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch):
+    tables.listing_pages(spark, sf001).repartition(3).write.parquet(os.path.join(scratch, "listing_pages.parquet"))
+    whole = stream_queries.streaming_daily_landings(spark, sf001).collect()
+    _same(stream_queries.streaming_daily_landings(spark, scratch).collect(), whole)
+    assert whole
