@@ -8,10 +8,9 @@ example uses only rows dated on or before the example's own date.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,84 +65,96 @@ def top10_next_day(lst: DataFrame, train_before: str, cutoff: int = 10) -> DataF
 
 
 BINDINGS_UNKNOWN = "n/a"
+BINDINGS = ["Tapa Blanda", "Tapa Dura", "Rústica con Solapas", "Rústica"]
+BINDING_FEATURES = ["log_price", "log_full", "year", *(f"share{i}" for i in range(len(BINDINGS)))]
 
 
-def binding_examples(lst: DataFrame) -> DataFrame:
-    """One row per listing with its binding signals; ``known_binding`` is NULL where none is named.
+def book_signals(lst: DataFrame, new_from: str) -> DataFrame:
+    """One row per book: its price level, publisher and year, and what its listings say of the binding.
 
-    Signals: the product itself (the same book's other listings often name its binding), its
-    publisher key, condition, publication year, price level, list price, discount and edition.
+    ``binding`` is set if all named listings agree.  A book first listed on ``new_from`` or later is
+    ``new``; its binding is never used to learn.
     """
-    return lst.select(
-        "run_id", "product_id",
-        F.when(F.col("binding") != BINDINGS_UNKNOWN, F.col("binding")).alias("known_binding"),
-        F.coalesce(name_key("publisher"), F.lit("?")).alias("publisher_key"),
-        F.coalesce("item_condition", F.lit("?")).alias("condition"),
-        F.log1p("price").alias("log_price"), (F.col("list_price") > 0).cast("double").alias("has_list"),
-        F.col("discount_pct").cast("double").alias("discount"),
-        (F.col("edition") != "n/a").cast("double").alias("has_edition"),
-        (F.col("pub_year") > 0).cast("double").alias("year_known"),
-        F.when(F.col("pub_year") > 0, F.col("pub_year")).otherwise(F.lit(0)).cast("double").alias("year"))
-
-
-def binding_model(examples: DataFrame):
-    """A multinomial logistic regression from listing signals to the named binding."""
-    return Pipeline(stages=[
-        StringIndexer(inputCol="known_binding", outputCol="label", handleInvalid="keep"),
-        FeatureHasher(inputCols=["product_id", "publisher_key", "condition"], outputCol="cat", numFeatures=1 << 14),
-        VectorAssembler(inputCols=["cat", "log_price", "has_list", "discount", "has_edition", "year_known", "year"],
-                        outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=100,
-                           regParam=0.001),
-    ]).fit(examples.where(F.col("known_binding").isNotNull()))
-
-
-def predict_binding(model, examples: DataFrame) -> DataFrame:
-    """Predicted binding and its probability for every example row."""
-    labels = model.stages[0].labels
-    names = F.array(*[F.lit(x) for x in labels])
-    scored = model.transform(examples)
-    return scored.select("run_id", "product_id", "known_binding",
-                         names[F.col("prediction").cast("int")].alias("predicted_binding"),
-                         F.array_max(vector_to_array("probability")).alias("probability"))
+    full = F.greatest("list_price", "price")
+    return lst.groupBy("product_id").agg(
+        F.avg(F.log1p("price")).alias("log_price"), F.avg(F.log1p(full)).alias("log_full"),
+        F.max("pub_year").cast("double").alias("year"), F.min(F.coalesce(name_key("publisher"), F.lit("?"))).alias("publisher_key"),
+        F.min(F.when(F.col("binding") != BINDINGS_UNKNOWN, F.col("binding"))).alias("low"),
+        F.max(F.when(F.col("binding") != BINDINGS_UNKNOWN, F.col("binding"))).alias("high"),
+        (F.min("snapshot_date") >= F.lit(new_from).cast("date")).alias("new"),
+    ).withColumn("binding", F.when(F.col("low") == F.col("high"), F.col("low"))).drop("low", "high")
+
+
+def predict_bindings(books: DataFrame) -> DataFrame:
+    """``product_id, predicted_binding, probability`` of every book.
+
+    A book that is not new keeps the binding that its listings name.  For the others a random forest
+    learns from the books that are not new: price level, year, and how often the publisher uses each
+    binding.
+    """
+    known = books.where(~F.col("new") & F.col("binding").isin(BINDINGS))
+    by_publisher = known.groupBy("publisher_key").agg(
+        *(F.sum((F.col("binding") == b).cast("int")).alias(f"n{i}") for i, b in enumerate(BINDINGS)))
+    counts = [F.coalesce(f"n{i}", F.lit(0)) + 1 for i in range(len(BINDINGS))]
+    total = sum(counts[1:], counts[0])
+    ready = books.join(by_publisher, "publisher_key", "left").withColumns({f"share{i}": n / total for i, n in enumerate(counts)})
+    label = F.array_position(F.lit(BINDINGS), F.col("binding")) - 1
+    train = ready.where(~F.col("new") & F.col("binding").isin(BINDINGS)).withColumn("label", label.cast("double"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=BINDING_FEATURES, outputCol="features"),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=7, seed=7),
+    ]).fit(train)
+    stated = ~F.col("new") & F.col("binding").isNotNull()
+    return model.transform(ready).select(
+        "product_id",
+        F.when(stated, F.col("binding")).otherwise(F.element_at(F.lit(BINDINGS), F.col("prediction").cast("int") + 1)).alias("predicted_binding"),
+        F.when(stated, F.lit(1.0)).otherwise(F.array_max(vector_to_array("probability"))).alias("probability"))
 
 
 def streak_examples(lst: DataFrame) -> DataFrame:
-    """Per product and listed day: position in its current streak of consecutive listed days.
+    """Per product and listed day: its current streak over consecutive snapshot days.
 
-    ``days_so_far`` counts the streak up to today; ``days_left`` is how many more consecutive
-    days it stays listed, NULL when the streak reaches the last date of the data (not yet known).
+    Days without any snapshot do not count, so a streak ends only when a later snapshot day lacks
+    the book.  ``days_so_far`` counts the streak up to today, ``days_left`` is how many more snapshot
+    days it goes on (NULL while it still runs), ``ends`` tells whether today is its last day (NULL on
+    the last snapshot day).
     """
-    days = lst.groupBy("product_id", "snapshot_date").agg(F.min("rank").alias("best_rank"),
-                                                          F.count(F.lit(1)).alias("runs"))
-    w = Window.partitionBy("product_id").orderBy("snapshot_date")
-    isl = days.withColumn("__g", F.date_sub("snapshot_date", F.row_number().over(w).cast("int")))
-    bounds = isl.groupBy("product_id", "__g").agg(F.min("snapshot_date").alias("start"),
-                                                  F.max("snapshot_date").alias("end"))
-    last = lst.agg(F.max("snapshot_date")).first()[0]
-    hist = Window.partitionBy("product_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (isl.join(bounds, ["product_id", "__g"])
-            .select("product_id", "snapshot_date", "best_rank", "runs",
-                    (F.datediff("snapshot_date", "start") + 1).alias("days_so_far"),
-                    F.count(F.lit(1)).over(hist).alias("days_listed"),
-                    F.when(F.col("end") < F.lit(last), F.datediff("end", "snapshot_date")).alias("days_left")))
+    dates = lst.select("snapshot_date").distinct()  # at most the calendar's days
+    dates = dates.withColumn("day", F.row_number().over(Window.orderBy("snapshot_date")))
+    last = dates.agg(F.max("day")).first()[0]
+    days = lst.groupBy("product_id", "snapshot_date").agg(F.min("rank").alias("best_rank"), F.count(F.lit(1)).alias("runs"))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    numbered = (days.join(dates, "snapshot_date").withColumn("days_listed", F.row_number().over(by_day))
+                .withColumn("streak", F.col("day") - F.col("days_listed")))
+    whole = Window.partitionBy("product_id", "streak")
+    end = F.max("day").over(whole)
+    return numbered.select(
+        "product_id", "snapshot_date", "best_rank", "runs", "days_listed",
+        (F.col("day") - F.min("day").over(whole) + 1).alias("days_so_far"),
+        F.when(end < last, end - F.col("day")).alias("days_left"),
+        F.when(F.col("day") < last, (end == F.col("day")).cast("double")).alias("ends"))
+
+
+SURVIVAL_FEATURES = ["log_best", "log_days_so_far", "log_days_listed", "runs"]
 
 
-SURVIVAL_FEATURES = ["log_best", "days_so_far", "log_days_listed", "runs"]
+def _survival_features(examples: DataFrame) -> DataFrame:
+    return examples.withColumns({"log_best": F.log1p("best_rank"), "log_days_so_far": F.log1p("days_so_far"),
+                                 "log_days_listed": F.log1p("days_listed")})
 
 
 def survival_model(examples: DataFrame):
-    """Gradient-boosted trees from streak state to log(1 + days left), on finished streaks only."""
-    data = (examples.where(F.col("days_left").isNotNull())
-            .withColumns({"log_best": F.log1p("best_rank"), "log_days_listed": F.log1p("days_listed"),
-                          "target": F.log1p("days_left")}))
+    """The chance that a streak ends today, learned from every day whose next snapshot day is known.
+
+    Days of streaks that still run count as well, so long stays are not underrated.
+    """
     return Pipeline(stages=[
         VectorAssembler(inputCols=SURVIVAL_FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="target", maxIter=30, maxDepth=4, seed=7),
-    ]).fit(data)
+        RandomForestClassifier(featuresCol="features", labelCol="ends", numTrees=30, maxDepth=6, minInstancesPerNode=100, seed=7),
+    ]).fit(_survival_features(examples.where(F.col("ends").isNotNull())))
 
 
 def predict_days_left(model, examples: DataFrame) -> DataFrame:
-    """Examples with ``predicted_days_left`` (never negative) from a survival model."""
-    feats = examples.withColumns({"log_best": F.log1p("best_rank"), "log_days_listed": F.log1p("days_listed")})
-    return model.transform(feats).withColumn("predicted_days_left", F.greatest(F.expm1("prediction"), F.lit(0.0)))
+    """Examples with ``predicted_days_left``: the mean stay if the chance of ending remains as it is."""
+    chance = F.greatest(vector_to_array("probability")[1], F.lit(1e-3))
+    return model.transform(_survival_features(examples)).withColumn("predicted_days_left", (1 - chance) / chance)

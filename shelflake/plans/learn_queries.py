@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators import learn
@@ -19,32 +19,27 @@ def top10_next_day_model(spark: SparkSession, folder: str, train_before: str = T
     return learn.top10_next_day(lst, train_before)
 
 
-def binding_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted binding of every listing whose metadata names none.
+def binding_classifier(spark: SparkSession, folder: str, new_from: str = TRAIN_BEFORE) -> DataFrame:
+    """The binding of listings that name none, and of all listings of books new since ``new_from``.
 
-    A multinomial logistic regression learns the binding from the listings whose metadata does
-    name it and is applied to the rest: ``run_id, product_id, predicted_binding, probability``.
+    Returns ``run_id, product_id, predicted_binding, probability``.
     """
-    lst = listings(tables.typed_cards(spark, folder), "publisher", "pub_year", "price", "list_price",
-                   "discount_pct", "edition", "item_condition", "binding")
     checkpoint_root(spark)
-    examples = learn.binding_examples(lst).checkpoint(eager=True)
-    model = learn.binding_model(examples)
-    unknown = examples.where(F.col("known_binding").isNull())
-    return learn.predict_binding(model, unknown).select("run_id", "product_id", "predicted_binding", "probability")
+    lst = listings(tables.daily_cards(spark, folder), "publisher", "pub_year", "price", "list_price", "binding",
+                   "snapshot_date").checkpoint()
+    books = learn.book_signals(lst, new_from).checkpoint()
+    asked = lst.join(books.select("product_id", "new"), "product_id").where(F.col("new") | (F.col("binding") == learn.BINDINGS_UNKNOWN))
+    return asked.join(learn.predict_bindings(books), "product_id").select("run_id", "product_id", "predicted_binding", "probability")
 
 
 def list_survival_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected further consecutive days on the list for each book, as of its latest listed day.
+    """Expected further snapshot days on the list of each book that is listed on the last one.
 
-    Gradient-boosted trees learn log(1 + days left) from finished streaks (those ending before
-    the last date of the data) and are applied to each product's latest day:
+    The model learns from all earlier days, so no scored row was trained on:
     ``product_id, as_of, days_so_far, predicted_days_left``.
     """
-    lst = listings(tables.typed_cards(spark, folder), "snapshot_date")
-    examples = learn.streak_examples(lst)
-    model = learn.survival_model(examples)
-    latest_w = Window.partitionBy("product_id").orderBy(F.col("snapshot_date").desc())
-    latest = examples.withColumn("__n", F.row_number().over(latest_w)).where(F.col("__n") == 1)
-    return learn.predict_days_left(model, latest).select(
+    checkpoint_root(spark)
+    examples = learn.streak_examples(listings(tables.typed_cards(spark, folder), "snapshot_date")).checkpoint()
+    current = examples.where(F.col("ends").isNull())
+    return learn.predict_days_left(learn.survival_model(examples), current).select(
         "product_id", F.col("snapshot_date").alias("as_of"), "days_so_far", "predicted_days_left")

@@ -35,6 +35,11 @@ def typed_cards(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "typed_cards"), schemas.SILVER)
 
 
+def daily_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed cards of lists that are fetched every day, of a table folder."""
+    return read_table(spark, table_path(folder, "daily_cards"), schemas.SILVER)
+
+
 def web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Generic web pages ``(page_id, url, html)`` of a table folder."""
     return read_table(spark, table_path(folder, "pages"), schemas.WEB_PAGES)

@@ -121,3 +121,13 @@ def test_stages_without_input_say_so(scratch):
     for stage in (stages.stage_bronze, stages.stage_silver, stages.stage_gold):
         with pytest.raises(ValueError, match="no input"):
             stage(None, scratch)
+
+
+def test_reading_chosen_runs_lists_only_their_folders(spark, scratch):
+    pages = spark.createDataFrame([_page("20260719_000001", golden.PAGE), _page("20260720_000001", golden.PAGE)], schemas.LISTING_PAGES)
+    stages.stage_bronze(pages, scratch)
+    chosen = lake.read_runs(spark, scratch, "bronze", schemas.BRONZE, run_ids=["20260720_000001", "20270101_000000"])
+    assert all("run_id=20260720_000001" in f for f in chosen.inputFiles()) and chosen.count() == 4
+    by_day = lake.read_runs(spark, scratch, "bronze", schemas.BRONZE, date_range=("2026-07-19", "2026-07-19"))
+    assert {r["run_id"] for r in by_day.collect()} == {"20260719_000001"}
+    assert lake.read_runs(spark, scratch, "bronze", schemas.BRONZE, run_ids=["20270101_000000"]).count() == 0

@@ -48,19 +48,17 @@ def test_top10_next_day_auc(spark, data_dir):
     assert auc >= 0.80
 
 
-def test_binding_classifier_beats_majority_on_held_out(spark, sf001):
-    lst = listings(tables.typed_cards(spark, sf001), "publisher", "pub_year", "price", "list_price", "discount_pct",
-                   "edition", "item_condition", "binding")
-    ex = learn.binding_examples(lst).where(F.col("known_binding").isNotNull())
-    held = F.abs(F.hash("run_id", "product_id")) % 5 == 0
-    model = learn.binding_model(ex.where(~held))
-    test = ex.where(held)
-    acc = learn.predict_binding(model, test).agg(
-        F.avg((F.col("predicted_binding") == F.col("known_binding")).cast("double"))).first()[0]
-    majority = test.groupBy("known_binding").count().agg(F.max("count")).first()[0] / test.count()
-    assert acc > majority
-    out = learn_queries.binding_classifier(spark, sf001)
-    assert out.columns == ["run_id", "product_id", "predicted_binding", "probability"]
+def test_binding_classifier_on_books_it_never_saw(spark, data_dir):
+    for size in ("sf0.01", "sf0.1"):
+        folder = os.path.join(data_dir, size)
+        out = learn_queries.binding_classifier(spark, folder)
+        assert out.columns == ["run_id", "product_id", "predicted_binding", "probability"]
+        cards = listings(tables.daily_cards(spark, folder), "binding", "snapshot_date")
+        new = cards.groupBy("product_id").agg(F.min("snapshot_date").alias("first")).where("first >= '2026-07-01'")
+        named = cards.join(new, "product_id").where("binding != 'n/a'").select("run_id", "product_id", "binding")
+        right = F.avg((F.col("predicted_binding") == F.col("binding")).cast("double"))
+        assert named.join(out, ["run_id", "product_id"]).agg(right).first()[0] >= 0.8
+        assert out.count() == cards.join(new, "product_id", "left").where("binding = 'n/a' or first is not null").count()
 
 
 def test_survival_model_beats_mean_on_later_days(spark, data_dir):
@@ -73,3 +71,14 @@ def test_survival_model_beats_mean_on_later_days(spark, data_dir):
     mae = pred.agg(F.avg(F.abs(F.col("predicted_days_left") - F.col("days_left")))).first()[0]
     base = test.agg(F.avg(F.abs(F.lit(mean) - F.col("days_left")))).first()[0]
     assert mae < base
+
+
+def test_streaks_count_snapshot_days_only(spark):
+    """Made-up listings: no snapshot on the 3rd; book b leaves after the 2nd."""
+    days = {"a": ["01", "02", "04", "05"], "b": ["01", "02", "05"]}
+    rows = [(f"202601{d}_000000", p, 1) for p, ds in days.items() for d in ds]
+    lst = spark.createDataFrame(rows, "run_id string, product_id string, rank long").withColumn(
+        "snapshot_date", F.to_date(F.substring("run_id", 1, 8), "yyyyMMdd"))
+    found = {(r.product_id, r.snapshot_date.day): (r.days_so_far, r.days_left, r.ends) for r in learn.streak_examples(lst).collect()}
+    assert found == {("a", 1): (1, None, 0), ("a", 2): (2, None, 0), ("a", 4): (3, None, 0), ("a", 5): (4, None, None),
+                     ("b", 1): (1, 1, 0), ("b", 2): (2, 0, 1), ("b", 5): (1, None, None)}
