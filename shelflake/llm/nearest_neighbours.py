@@ -24,7 +24,7 @@ from shelflake.llm.common import read
 from shelflake.llm.vectors import best_ids, distinct_vectors, matrix, queries_of, ranked, valid
 
 SAMPLE, LIST_SIZE, MOST_LISTS, CHUNK = 20_000, 256, 4096, 8192
-LINKS, BEAM = 16, 40
+LINKS, BEAM = 16, 72
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -142,7 +142,7 @@ def search_list(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, copies: int = 4, border: float = 1.1,
-                       probes: int = 32, reach: float = 1.5) -> DataFrame:
+                       probes: int = 64, reach: float = 1.5) -> DataFrame:
     """About the k nearest of each row whose `vec_id` is divisible by `every`: `query_id, rank, vec_id, score`.
 
     Near means a large inner product in double precision; ties go to the smaller id, and a row is no
