@@ -74,6 +74,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder it was loaded from.
+
+    Needed where the package is neither installed nor shipped with the job; a folder that an executor
+    does not have is ignored there.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job's lake or state."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
