@@ -9,15 +9,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.session import checkpoint_root, table_path
+from shelflake.session import checkpoint_root, share_package, table_path
 
 #: Entries a Python worker keeps before it starts its cache afresh (some 200 MB for words).
 CACHE_ENTRIES = 1_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One Parquet table of a folder; also makes sure that checkpoints go to the shared folder."""
+    """One Parquet table of a folder; also readies the session: checkpoint folder, imports of workers."""
     checkpoint_root(spark)
+    share_package(spark)
     return spark.read.parquet(table_path(folder, table))
 
 
