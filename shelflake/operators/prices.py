@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.operators.sequence import previous_row
@@ -77,3 +77,23 @@ def price_quantiles(lst: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"), q.alias("q"))
             .select("month", "listings", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
 
+
+def discount_savings(lst: DataFrame, days: int = 30) -> DataFrame:
+    """Each discount of a book against the book's lowest price in the ``days`` days before it began.
+
+    A discount is a stretch of listings with a discount, in run order; days off the list do not end
+    it.  Its listings share the number of undiscounted listings that came before them.  One book has
+    at most one listing per run, which bounds the windows.
+    """
+    book = Window.partitionBy("product_id")
+    day = F.datediff("snapshot_date", F.lit("1970-01-01").cast("date"))
+    plain = (F.col("discount_pct") <= 0).cast("long")
+    stretches = (lst.withColumns({
+        "low": F.min("price").over(book.orderBy(day).rangeBetween(-days, -1)),
+        "before": F.sum(plain).over(book.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0))})
+        .where(F.col("discount_pct") > 0)
+        .groupBy("product_id", "before")
+        .agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
+             F.min_by("price", "run_id").alias("price"), F.min_by("low", "run_id").alias("low_30d")))
+    saving = F.when(F.col("low_30d") != 0, F.lit(100.0) * (F.col("low_30d") - F.col("price")) / F.col("low_30d"))
+    return stretches.select("product_id", "first_run", "last_run", "price", "low_30d", saving.alias("saving_pct"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.functions import clean
-from shelflake.operators import checks, model
+from shelflake.operators import checks, model, silver
 from shelflake.plans import sql_text
 from shelflake.sources import tables
 
@@ -103,6 +103,11 @@ def top_publishers_top3(spark: SparkSession, folder: str) -> DataFrame:
     return model.top_publishers_top3(_typed(spark, folder))
 
 
+def metadata_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata wordings that no cleaning rule recognises, so that the rules can be extended."""
+    return silver.metadata_leftovers(_distinct_cards(spark, folder, "product_id", "metadata", "snapshot_date"))
+
+
 # Plain-SQL statements of what the queries above return, over the same tables as views.
 # Word boundaries: the engine's regex has no look-arounds, so a match is anchored by a
 # non-word character or the text edge on each side and the middle group is taken.
@@ -214,3 +219,14 @@ counts AS (
   WHERE f.rank <= 3 GROUP BY b.publisher_id)
 SELECT (row_number() OVER (ORDER BY places DESC, publisher_id))::INT AS position, publisher_id, places
 FROM counts ORDER BY places DESC, publisher_id LIMIT 10"""
+
+METADATA_LEFTOVERS_SQL = f"""
+WITH parts AS (SELECT DISTINCT run_id, rank, product_id, snapshot_date,
+                      {sql_text.strip("unnest(string_split(metadata, ',')[2:])")} AS part FROM scraped_cards)
+SELECT part, count(*) AS cards, count(DISTINCT product_id) AS books, min(snapshot_date) AS first_date,
+       max(snapshot_date) AS last_date
+FROM parts
+WHERE part <> '' AND coalesce(TRY_CAST(nullif(regexp_extract(part, '{_bounded("[0-9]{4}")}', 1), '') AS INT), 0) = 0
+  AND NOT regexp_matches(part, '{_bounded("edici[óo]n", r"[^\pL\pN]")}')
+  AND NOT regexp_matches(part, '{_bounded("Nuevo|Usado|Como nuevo|Tapa Blanda|Tapa Dura|Rústica")}')
+GROUP BY part"""

@@ -89,6 +89,11 @@ def discount_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return prices.discount_consistency(_listings(spark, folder, "price", "list_price", "discount_pct"))
 
 
+def discount_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each discount against the book's lowest price in the 30 days before it, to expose those that save nothing."""
+    return prices.discount_savings(listings(tables.daily_cards(spark, folder), "snapshot_date", "price", "discount_pct"))
+
+
 def cards_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and distinct books by month, binding and condition, with subtotals and total."""
     return prices.cards_rollup(_listings(spark, folder, "snapshot_date", "binding", "item_condition"))
@@ -342,3 +347,14 @@ first AS (SELECT product_id, arg_min_null(snapshot_date, (run_id, rank)) AS d, a
           FROM listings GROUP BY product_id)
 SELECT strftime(d, '%Y-%m') AS month, {sql_text.name_key("p")} AS publisher_key, count(*) AS debuts
 FROM first GROUP BY 1, 2"""
+
+DISCOUNT_SAVINGS_SQL = """
+WITH l AS (SELECT run_id, product_id, arg_min_null(snapshot_date, rank) AS d, arg_min_null(price, rank) AS price,
+                  arg_min_null(discount_pct, rank) AS discount FROM daily_cards GROUP BY run_id, product_id),
+s AS (SELECT *, count(*) FILTER (WHERE discount <= 0) OVER (PARTITION BY product_id ORDER BY run_id) AS before FROM l),
+t AS (SELECT product_id, min(run_id) AS first_run, max(run_id) AS last_run, arg_min(price, run_id) AS price,
+             arg_min(d, run_id) AS d FROM s WHERE discount > 0 GROUP BY product_id, before),
+w AS (SELECT t.product_id, first_run, last_run, any_value(t.price) AS price, min(l.price) AS low_30d
+      FROM t LEFT JOIN l ON l.product_id = t.product_id AND l.d BETWEEN t.d - 30 AND t.d - 1
+      GROUP BY t.product_id, first_run, last_run)
+SELECT *, (100.0 * (low_30d - price) / nullif(low_30d, 0))::DOUBLE AS saving_pct FROM w"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.functions import runid
-from shelflake.plans import sql_text, stages
+from shelflake.operators import model
+from shelflake.plans import card_queries, sql_text, stages
 from shelflake.session import scratch_path
 from shelflake.sources import lake, tables
 
@@ -55,6 +56,21 @@ def bronze_to_gold_runs(spark: SparkSession, folder: str) -> DataFrame:
     return stages.read_layer(spark, root, "fact_ranking")
 
 
+def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The bestseller lists in readable form, from the four Gold tables as stored."""
+    root = scratch_path(spark, "lake")
+    stages.stage_gold(tables.typed_cards(spark, folder), root)
+    return model.ranking_report(*[stages.read_layer(spark, root, name)
+                                  for name in ("fact_ranking", "dim_book", "dim_author", "dim_publisher")])
+
+
+def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed run after all landings went through the stages in turn: its state and stored rows."""
+    root = scratch_path(spark, "lake")
+    stages.replay_landings(tables.listing_pages(spark, folder), root)
+    return stages.run_ledger(spark, root)
+
+
 def run_rewrite(spark: SparkSession, folder: str, date: str = REWRITE_DATE) -> DataFrame:
     """Write Bronze for all runs, rewrite the runs of ``date``, and read the whole lake back."""
     root = scratch_path(spark, "lake")
@@ -124,3 +140,10 @@ FROM typed_cards GROUP BY run_id
 UNION ALL SELECT run_id, 'dim_author', count(DISTINCT lower(author)) FROM typed_cards GROUP BY run_id
 UNION ALL SELECT run_id, 'dim_book', count(DISTINCT product_id) FROM typed_cards GROUP BY run_id
 UNION ALL SELECT run_id, 'fact_ranking', count(DISTINCT (product_id, snapshot_date)) FROM typed_cards GROUP BY run_id"""
+
+RANKING_REPORT_SQL = f"""
+SELECT f.run_id, rank_date, rank, f.book_id, book_title, author_name, publisher_name
+FROM ({card_queries.FACT_RANKING_SQL}) f
+LEFT JOIN ({card_queries.DIM_BOOK_SQL}) b ON b.run_id = f.run_id AND b.book_id = f.book_id
+LEFT JOIN ({card_queries.DIM_AUTHOR_SQL}) a ON a.run_id = f.run_id AND a.author_id = b.author_id
+LEFT JOIN ({card_queries.DIM_PUBLISHER_SQL}) p ON p.run_id = f.run_id AND p.publisher_id = b.publisher_id"""

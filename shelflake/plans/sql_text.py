@@ -1,7 +1,7 @@
 """Shared fragments of the plain-SQL statements that state what the queries return.
 
 The statements are written for an embedded SQL engine over the same tables registered as views
-(``listing_pages``, ``scraped_cards``, ``typed_cards``, ``pages``); tests run them and compare.
+(``listing_pages``, ``scraped_cards``, ``typed_cards``, ``daily_cards``, ``pages``); tests run them and compare.
 """
 
 # Unicode White_Space as an RE2 character class (RE2's own \s is ASCII-only).

@@ -27,7 +27,7 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def duckdb_rows(folder: str, sql: str, tables=("listing_pages", "scraped_cards", "typed_cards", "pages")):
+def duckdb_rows(folder: str, sql: str, tables=("listing_pages", "scraped_cards", "typed_cards", "daily_cards", "pages")):
     import duckdb
 
     con = duckdb.connect()

@@ -117,6 +117,30 @@ def test_a_rerun_replaces_what_its_run_had(spark, scratch):
         assert {r["reason"] for r in stages.stored_violations(spark, scratch).collect()} == reasons
 
 
+def test_ledger_follows_every_landing(spark, scratch):
+    """Made-up landings: refetches that go from good to empty, from a bad price to empty, and to a bad price."""
+    bad_price = golden.PAGE.replace('data-precio="5000"', 'data-precio="agotado"')
+    landings = {"20260719_000001": [golden.PAGE, "<p>none</p>"], "20260719_000002": [bad_price, "<p>none</p>"],
+                "20260719_000003": [golden.PAGE, bad_price], "20260719_000004": ["<p>none</p>", bad_price, golden.PAGE],
+                "yesterday": [golden.PAGE]}
+    rows = [_page(run, html, minute=k) for run, bodies in landings.items() for k, html in enumerate(bodies)]
+    stages.replay_landings(spark.createDataFrame(rows + rows[:3], schemas.LISTING_PAGES), scratch)
+    ledger = {r["run_id"]: tuple(r)[1:] for r in stages.run_ledger(spark, scratch).collect()}
+    assert ledger == {
+        "20260719_000001": (False, ["no_cards"], 0, 0, 0), "20260719_000002": (False, ["no_cards"], 0, 0, 0),
+        "20260719_000003": (False, ["bad_price"], 4, 0, 0), "20260719_000004": (True, [], 4, 4, 3),
+        "yesterday": (False, ["bad_run_id"], 0, 0, 0)}
+
+
+def test_ledger_agrees_with_the_violations_of_the_latest_landings(spark, sf001):
+    ledger = pipeline_queries.run_ledger(spark, sf001).collect()
+    expected = {(r["run_id"], r["reason"]) for r in page_queries.run_violations(spark, sf001).collect()}
+    assert {(r["run_id"], reason) for r in ledger for reason in r["reasons"]} == expected
+    fact = {r["run_id"]: r["count"] for r in pipeline_queries.end_to_end_runs(spark, sf001).groupBy("run_id").count().collect()}
+    assert {r["run_id"]: r["fact_rows"] for r in ledger if r["fact_rows"]} == fact
+    assert len(ledger) == tables.listing_pages(spark, sf001).select("run_id").distinct().count()
+
+
 def test_stages_without_input_say_so(scratch):
     for stage in (stages.stage_bronze, stages.stage_silver, stages.stage_gold):
         with pytest.raises(ValueError, match="no input"):
