@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from shelflake.llm.words import slices
 
 #: How byte-level vocabularies cut text before merging.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for texts that are all ASCII, where it needs no Unicode properties.
+ASCII_PRE_TOKEN = r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 NO_PAIR = np.int64(2**62)
 #: Tree leaves worked on at once.
 LEAVES = 1 << 20
@@ -145,7 +148,8 @@ class TextCodec:
         import regex
 
         self.table = MergeTable(path)
-        self.pre_tokens = regex.compile(PRE_TOKEN).findall
+        self.any_tokens = regex.compile(PRE_TOKEN).findall
+        self.ascii_tokens = re.compile(ASCII_PRE_TOKEN).findall
         special = "|".join(map(regex.escape, sorted(self.table.special, key=len, reverse=True)))
         self.specials = regex.compile(f"({special})").split if special else lambda text: [text]
         self.cache = Cache(self.encode_tokens, CACHE_ENTRIES // 2)
@@ -156,6 +160,10 @@ class TextCodec:
         for ids in merge_all([t.encode() for t in tokens], self.table):
             yield len(ids), ",".join(map(str, ids)), b"".join(map(self.table.bytes.__getitem__, ids))
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """The pieces of a text that are merged each on its own."""
+        return self.ascii_tokens(text) if text.isascii() else self.any_tokens(text)
+
     def cut(self, text: str) -> list[str]:
         """Pre-tokens of a text; strings of special tokens stay whole."""
         if not any(m in text for m in self.marks):
@@ -165,11 +173,11 @@ class TextCodec:
     def __call__(self, texts: list[str | None]) -> Iterator[list[tuple[int, str, bytes]]]:
         """For each text, what `encode_tokens` gives for its pre-tokens."""
         cut = [self.cut(t or "") for t in texts]
-        self.cache.learn({t for tokens in cut for t in tokens})
+        self.cache.learn(set().union(*cut))
         for mark, i in self.table.special.items():
             self.cache[mark] = (1, str(i), self.table.bytes[i])
         for tokens in cut:
-            yield [self.cache[t] for t in tokens]
+            yield list(map(self.cache.__getitem__, tokens))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of one text."""
