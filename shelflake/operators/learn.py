@@ -78,11 +78,14 @@ def book_signals(lst: DataFrame, new_from: str) -> DataFrame:
     full = F.greatest("list_price", "price")
     return lst.groupBy("product_id").agg(
         F.avg(F.log1p("price")).alias("log_price"), F.avg(F.log1p(full)).alias("log_full"),
-        F.max("pub_year").cast("double").alias("year"), F.min(F.coalesce(name_key("publisher"), F.lit("?"))).alias("publisher_key"),
+        F.max("pub_year").cast("double").alias("year"), F.min("publisher").alias("publisher"),
         F.min(F.when(F.col("binding") != BINDINGS_UNKNOWN, F.col("binding"))).alias("low"),
         F.max(F.when(F.col("binding") != BINDINGS_UNKNOWN, F.col("binding"))).alias("high"),
         (F.min("snapshot_date") >= F.lit(new_from).cast("date")).alias("new"),
-    ).withColumn("binding", F.when(F.col("low") == F.col("high"), F.col("low"))).drop("low", "high")
+    ).withColumns({
+        "binding": F.when(F.col("low") == F.col("high"), F.col("low")),
+        "publisher_key": F.coalesce(name_key("publisher"), F.lit("?")),
+    }).drop("low", "high", "publisher")
 
 
 def predict_bindings(books: DataFrame) -> DataFrame:

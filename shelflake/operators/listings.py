@@ -1,7 +1,8 @@
 """Listings: one row per run and product, from the product's lowest-rank card in that run.
 
 Repeated cards and exact copies collapse here, so every analytic over listings counts each
-product once per run.  The dedup is a hash aggregate with map-side partial results.
+product once per run.  The dedup has map-side partial results: a hash aggregate for numbers and
+dates, a sorted one where text is carried.
 """
 
 from __future__ import annotations
@@ -12,10 +13,5 @@ from pyspark.sql import functions as F
 
 def listings(cards: DataFrame, *cols: str) -> DataFrame:
     """``run_id, product_id, rank`` plus ``cols`` taken from each product's lowest-rank card."""
-    aggs = [F.min("rank").alias("rank")]
-    if cols:
-        aggs.append(F.min_by(F.struct(*cols), "rank").alias("__row"))
-    out = cards.groupBy("run_id", "product_id").agg(*aggs)
-    if cols:
-        out = out.select("run_id", "product_id", "rank", *[F.col("__row")[c].alias(c) for c in cols])
-    return out
+    return cards.groupBy("run_id", "product_id").agg(
+        F.min("rank").alias("rank"), *(F.min_by(c, "rank").alias(c) for c in cols))

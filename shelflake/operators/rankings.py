@@ -17,7 +17,7 @@ def book_daily_best_rank(lst: DataFrame) -> DataFrame:
     """Per product and day: best rank, runs listing it and mean rank."""
     return lst.groupBy("product_id", "snapshot_date").agg(
         F.min("rank").alias("best_rank"),
-        F.count_distinct("run_id").alias("runs_listed"),
+        F.count("run_id").alias("runs_listed"),
         F.avg("rank").cast("double").alias("mean_rank"))
 
 
@@ -27,7 +27,7 @@ def days_on_list(lst: DataFrame, top: int = 10) -> DataFrame:
         F.min("snapshot_date").alias("first_date"),
         F.max("snapshot_date").alias("last_date"),
         F.count_distinct("snapshot_date").alias("days_listed"),
-        F.count_distinct("run_id").alias("runs_listed"),
+        F.count("run_id").alias("runs_listed"),
         F.min("rank").alias("best_rank"),
         F.sum((F.col("rank") <= top).cast("long")).alias("top10_runs"))
 
@@ -58,6 +58,10 @@ def dropouts(lst: DataFrame) -> DataFrame:
 def rank_moves(lst: DataFrame) -> DataFrame:
     """Rank change of products listed in a run and in the run before it (positive = climbed)."""
     pairs, cur = _with_prev(lst)
+    return _moves(pairs, cur)
+
+
+def _moves(pairs: DataFrame, cur: DataFrame) -> DataFrame:
     prev = cur.select(F.col("run_id").alias("prev_run_id"), "product_id", F.col("rank").alias("prev_rank"))
     return (cur.join(pairs, "run_id").join(prev, ["prev_run_id", "product_id"])
             .select("run_id", "product_id", "prev_rank", "rank",
@@ -130,13 +134,13 @@ def rank_correlation(lst: DataFrame) -> DataFrame:
     Positions are re-ranked 1..m inside the common set with windows per run (a run is one
     page, so its window is bounded by the page's card count).
     """
-    moves = rank_moves(lst)
+    pairs, cur = _with_prev(lst)
+    moves = _moves(pairs, cur)
     by_cur = Window.partitionBy("run_id").orderBy("rank")
     by_prev = Window.partitionBy("run_id").orderBy("prev_rank")
     ranked = moves.withColumns({"p1": F.row_number().over(by_cur), "p2": F.row_number().over(by_prev)})
     agg = ranked.groupBy("run_id").agg(F.count(F.lit(1)).alias("m"),
                                        F.sum(((F.col("p1") - F.col("p2")) ** 2)).alias("d2"))
-    pairs = run_predecessors(lst).where(F.col("prev_run_id").isNotNull())
     m = F.coalesce(F.col("m"), F.lit(0)).cast("long")
     rho = F.lit(1.0) - F.lit(6.0) * F.col("d2") / (m.cast("double") * (m.cast("double") ** 2 - 1))
     return (pairs.join(agg, "run_id", "left")
