@@ -3,9 +3,10 @@
 Centroids come from splitting the largest cluster of a bounded sample again and again, which keeps
 the lists balanced.  All vectors are indexed: each goes to the list of its nearest centroid and to those
 of others about as near, so vectors at a border are found from both sides.  A query searches the lists
-whose centroids are not much farther than its nearest.  Centroids are found by walking a neighbour
-graph that every worker holds in memory; their number is bounded, and longer lists are searched in
-chunks.
+whose centroids are not much farther than its nearest; how many grows with the number of lists, because
+true neighbours spread over more of them.  The few lists of a vector are found by walking a neighbour
+graph that every worker holds in memory, the many of a query by comparing it with all centroids.  The
+number of centroids is bounded, and longer lists are searched in chunks.
 
 Inner products become distances by one more component, which brings every vector to the length of the
 longest; queries have 0 there.
@@ -13,6 +14,7 @@ longest; queries have 0 there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,12 @@ from shelflake.llm.vectors import best_ids, distinct_vectors, matrix, queries_of
 
 SAMPLE, LIST_SIZE, MOST_LISTS, CHUNK = 20_000, 256, 4096, 8192
 LINKS, BEAM = 16, 72
+LEAST_PROBES, PROBES_PER_ROOT = 64, 4
+
+
+def lists_to_search(lists: int) -> int:
+    """How many of so many lists a query searches: all of a few, then in proportion to the square root."""
+    return max(LEAST_PROBES, math.ceil(PROBES_PER_ROOT * math.sqrt(lists)))
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,6 +102,12 @@ class CentroidGraph:
         order = np.argsort(far, axis=1, kind="stable")
         return np.take_along_axis(beam, order, 1), np.take_along_axis(far, order, 1)
 
+    def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `most` centroids nearest to each point, nearest first, and their distances."""
+        far = np.sqrt(distances(points, self.centroids))
+        order = np.argsort(far, axis=1, kind="stable")[:, :most]
+        return order, np.take_along_axis(far, order, 1)
+
 
 def with_lists(rows: DataFrame, graph: CentroidGraph, longest: float, ratio: float, most: int, query: bool) -> DataFrame:
     """Each row once for every list that it belongs to or, for a query, searches."""
@@ -101,7 +115,8 @@ def with_lists(rows: DataFrame, graph: CentroidGraph, longest: float, ratio: flo
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found, far = graph.search(lengthened(matrix(part["vector"]), longest, query, graph.centroids.shape[1]))
+                points = lengthened(matrix(part["vector"]), longest, query, graph.centroids.shape[1])
+                found, far = graph.nearest(points, most) if query else graph.search(points)
                 chosen = (far[:, :most] <= ratio * far[:, :1] + 1e-12) & np.isfinite(far[:, :most])
                 row, place = np.nonzero(chosen)
                 taken = part.take(pa.array(row))
@@ -142,12 +157,13 @@ def search_list(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, copies: int = 4, border: float = 1.1,
-                       probes: int = 64, reach: float = 1.5) -> DataFrame:
+                       probes: int | None = None, reach: float = 1.5) -> DataFrame:
     """About the k nearest of each row whose `vec_id` is divisible by `every`: `query_id, rank, vec_id, score`.
 
     Near means a large inner product in double precision; ties go to the smaller id, and a row is no
     candidate of its own.  A vector is stored in up to `copies` lists whose centroids are at most
-    `border` times as far as its nearest; a query searches up to `probes` lists within `reach` times.
+    `border` times as far as its nearest; a query searches up to `probes` lists within `reach` times, by
+    default as many as `lists_to_search` tells.
     Rows without an id and vectors that are null, empty, zero or hold a null or non-finite component
     take no part.  Repeated rows count once.
     """
@@ -160,6 +176,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, copies:
     some = candidates.select("vector").orderBy(F.xxhash64("key")).limit(SAMPLE).toArrow()
     sample = lengthened(matrix(some["vector"]) if some.num_rows else np.ones((1, width)), longest, False, width + 1)
     graph = CentroidGraph(balanced_centroids(sample, min(MOST_LISTS, max(1, size // LIST_SIZE))))
+    probes = probes or lists_to_search(len(graph.centroids))
     stored = with_lists(candidates, graph, longest, border, copies, False).checkpoint()
     chunks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     dealt = stored.join(chunks, "list").withColumn("chunk", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int"))

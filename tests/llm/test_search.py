@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from shelflake.llm.exact_search import exact_neighbours
 from shelflake.llm.nearest_neighbours import nearest_neighbours
@@ -54,6 +55,15 @@ def test_nearest_neighbours_recall(spark):
     assert all(abs(s - good[q] @ good[i]) < 1e-9 for q, rows in found.items() for i, s in rows)
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr("shelflake.llm.nearest_neighbours.LIST_SIZE", 8)
+    rows = np.random.default_rng(2).normal(size=(16_000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    found, expected = results(nearest_neighbours(df, every=200)), brute(dict(enumerate(rows)), 200, 20)
+    assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) / 20 for q in expected]) >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     for search in (exact_neighbours, nearest_neighbours):
         assert search(spark.createDataFrame([], SCHEMA)).count() == 0
