@@ -23,6 +23,8 @@ from shelflake.session import scratch_path
 
 TOXIC_FROM = 0.5
 SURROGATE_KEY = "corpus"
+#: Documents whose shingle sets are this alike, in percent, count as near duplicates.
+ALIKE_FROM = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    extra = near_duplicates(docs).where("not kept").select("doc_id")
+    extra = near_duplicates(docs, percent=ALIKE_FROM).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from shelflake.llm.near_duplicates import near_duplicates
+from tests.llm.tables import documents, words
 
 
 def test_stages_keep_columns_and_take_effect(spark, data_dir, tmp_path):
@@ -19,3 +21,11 @@ def test_stages_keep_columns_and_take_effect(spark, data_dir, tmp_path):
             counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and 0 < counts[-1] < counts[0]
     assert docs.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_documents_four_fifths_alike_are_near_duplicates(spark):
+    text = words(1, 200).split()
+    changed = [f"new{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(text)]  # 176 of 216 shingles are common: 0.815
+    docs = documents(spark, [" ".join(text), " ".join(changed), words(2, 200)])
+    assert near_duplicates(docs).where("kept").count() == 3
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
