@@ -27,6 +27,21 @@ def test_entities_go_and_formats_stay(spark):
     assert [rows[len(MADE_UP) + i].text for i in range(len(odd_texts()))] == odd_texts()
 
 
+def replaced(spark, texts):
+    rows = surrogates.replace_entities(documents(spark, texts), "key").orderBy("doc_id").collect()
+    return [r.text for r in rows]
+
+
+def test_secrets_phones_and_people_in_many_forms_go(spark):
+    hidden = {"DB_PASSWORD=hunter22x": "hunter22x", "client_secret: q8w7e6r5": "q8w7e6r5", '{"password": "abc def 12"}': "abc def 12",
+              "call 1-800-555-0100 now": "800-555-0100", "at 020 7946 0958": "7946 0958", "Then John Smith left.": "Smith", "Ask Dr. Smith.": "Smith",
+              "Mary Anne Miller": "Miller", "Mr Ludwig van Berg": "Berg", "Mrs Jane O'Neill-Ray": "Neill", "Dr. Smith came. Later Smith left.": "Smith"}
+    for old, new, secret in zip(hidden, replaced(spark, list(hidden)), hidden.values(), strict=True):
+        assert secret not in new and new != old, (old, new)
+    plain = ["The tokenization: process of words", "General Public License", "On 01-02-2024 at 10:30", "Smith is not known here"]
+    assert replaced(spark, plain) == plain
+
+
 def test_equal_surrogates_are_drawn_again(spark, monkeypatch):
     def few(entity, key, attempt):
         return surrogates.F.concat(surrogates.F.lit("host-"), surrogates.F.pmod(surrogates.F.xxhash64(entity, attempt), surrogates.F.lit(12)))
