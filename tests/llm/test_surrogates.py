@@ -42,6 +42,23 @@ def test_secrets_phones_and_people_in_many_forms_go(spark):
     assert replaced(spark, plain) == plain
 
 
+def test_forms_of_one_entity_share_surrogates(spark):
+    people, phones, cards, secrets = replaced(spark, [
+        "Mr John Smith, Mr. John Smith, Mr Smith, John Smith, Smith", "+1 (499) 555-0103, +14995550103, 499-555-0103, 1-499-555-0103",
+        "4041894974608795, 4041 8949 7460 8795, 4041-8949-7460-8795", "password=b7db7aa4a5 token: \"b7db7aa4a5\""])
+    given, family = people.split(", ")[3].split(" ")
+    assert people == f"Mr {given} {family}, Mr. {given} {family}, Mr {family}, {given} {family}, {family}" and family != "Smith"
+    assert len({re.sub(r"\D", "", p)[-10:] for p in phones.split(", ")}) == 1 and "555" not in phones[:17]
+    assert len({re.sub(r"\D", "", c) for c in cards.split(", ")}) == 1 and "8949" not in cards
+    assert len(set(re.findall(r"\w{10}", secrets))) == 1 and "b7db" not in secrets
+
+
+def test_different_people_stay_apart(spark):
+    names = surrogates.MALE_GIVEN[:40]
+    new = replaced(spark, [f"{n} Smith" for n in names])
+    assert len(set(new)) == len(names) and len({n.split(" ")[1] for n in new}) == 1
+
+
 def test_equal_surrogates_are_drawn_again(spark, monkeypatch):
     def few(entity, key, attempt):
         return surrogates.F.concat(surrogates.F.lit("host-"), surrogates.F.pmod(surrogates.F.xxhash64(entity, attempt), surrogates.F.lit(12)))
