@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflake.llm.common import read, tokenizer_folder
@@ -33,8 +33,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(toxic.select("doc_id").where("doc_id is not null"), "doc_id", "left_anti").select(docs.columns)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """`docs` with only the row with the least text of every repeated id; all rows without an id stay."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return docs
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    first = docs.join(repeated, "doc_id", "left_semi").withColumn("__place", place).where("__place = 1")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(first.select(docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Of rows with the same id one stays, so later stages can join by it.
+    """
+    docs = one_row_per_id(docs)
     extra = near_duplicates(docs, percent=ALIKE_FROM).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 

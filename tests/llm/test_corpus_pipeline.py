@@ -29,3 +29,13 @@ def test_documents_four_fifths_alike_are_near_duplicates(spark):
     docs = documents(spark, [" ".join(text), " ".join(changed), words(2, 200)])
     assert near_duplicates(docs).where("kept").count() == 3
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_repeated_rows_stay_once(spark):
+    shared = words(3, 40)
+    docs = documents(spark, [f"{words(1, 60)} {shared}", f"{words(2, 60)} {shared}"])
+    docs = docs.union(docs).union(docs.where("doc_id = 1").selectExpr("cast(null as long)", "text", "lang", "anchors", "features"))
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(str(r.doc_id) for r in once.collect()) == ["0", "1", "None"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, once.where("doc_id is not null"), "")
+    assert sorted(r.doc_id for r in cut.collect()) == [0, 1]
