@@ -1,10 +1,10 @@
-"""Pack tokenised documents into training windows of several lengths, with almost no padding.
+"""Pack tokenised documents into full training windows of the longest context, without padding.
 
-Windows are powers of two up to the longest context.  A document is routed to the shortest tier
-that holds it; documents beyond the longest tier are first cut into full windows.  Each tier opens
-windows for its own documents, and what a window leaves free is filled from the shorter tiers,
-longest fitting piece first; the last piece is cut to fit, and its rest is routed anew.  So windows
-are full, and only the last few of each task are short; those are closed at powers of two.
+Documents beyond the longest context are first cut into full windows.  What is left is sorted into
+tiers by length, which only serve to find pieces that fit: windows of the longest context are filled
+from all tiers, longest fitting piece first; the last piece is cut to fit, and its rest is sorted in
+anew.  Shorter tiers open no windows for their own documents.  Only the last few windows of each
+buffer are shorter; those are closed at powers of two.
 
 Every task packs the documents it reads, so no token is shuffled.  Windows are emitted longest
 first, which makes runs of equal token counts: a step group is `step_tokens` consecutive tokens of
