@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def valid(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `vector` (doubles) of the rows with an id and only finite components, at least one."""
+def valid(vectors: DataFrame, *more: str) -> DataFrame:
+    """`vec_id`, `vector` (doubles) and more columns of the rows with an id and only finite components, at least one."""
     good = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is not below infinity's own
-    rows = vectors.select(vectors["vec_id"].cast("long"), vectors["embedding"].cast("array<double>").alias("vector"))
+    rows = vectors.select(vectors["vec_id"].cast("long"), vectors["embedding"].cast("array<double>").alias("vector"),
+                          *[vectors[name] for name in more])
     nan = F.exists("vector", lambda x: F.isnan(x))
     return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & good & ~nan)
 
