@@ -35,6 +35,9 @@ VOID_ELEMENTS = frozenset({
 })
 # Elements whose content is raw text, never part of an extracted text value.
 RAW_TEXT_ELEMENTS = frozenset({"script", "style"})
+# Elements that keep white space as written, even where a spec shrinks blank text.
+VERBATIM_ELEMENTS = frozenset({"pre", "textarea"})
+ASCII_BLANKS = " \t\n\f\r"
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,15 @@ class Field:
 
 @dataclass(frozen=True)
 class CardSpec:
-    """Where the cards of a page are and what to read from each."""
+    """Where the cards of a page are and what to read from each.
+
+    With ``shrink_blanks``, text of only ASCII white space between two tags counts as one newline if it has
+    any, else as one space.
+    """
 
     card: Selector
     fields: tuple[Field, ...]
+    shrink_blanks: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -96,6 +104,7 @@ LISTING_SPEC = CardSpec(
         Field("price", attribute="data-precio", required=True),
         Field("list_price", selector=Selector("del")),
     ),
+    shrink_blanks=True,
 )
 
 # Generic web pages: every list item with the text of its first link.
@@ -126,23 +135,26 @@ class CardParser(HTMLParser):
         self._stack: list[_Element] = []
         self._open_cards: list[list] = []
         self._active: list[list[str]] = []
-        self._raw_depth = 0
+        self._raw_depth = self._verbatim_depth = 0
+        self._text: list[str] = []
         self._cards: list[list] = []
         self.feed(html)
         self.close()
+        self._end_text()
         out = []
         for values in self._cards:
             out.append([("".join(v).strip() if isinstance(v, list) else v) for v in values])
         return out
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_text()
         element = self._open(tag, attrs)
         if tag in VOID_ELEMENTS:
             self._close(element)
         else:
             self._stack.append(element)
-            if tag in RAW_TEXT_ELEMENTS:
-                self._raw_depth += 1
+            self._raw_depth += tag in RAW_TEXT_ELEMENTS
+            self._verbatim_depth += tag in VERBATIM_ELEMENTS
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -150,20 +162,36 @@ class CardParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        self._end_text()
         stack = self._stack
         for i in range(len(stack) - 1, -1, -1):
             if stack[i].tag == tag:
                 while len(stack) > i:
                     popped = stack.pop()
-                    if popped.tag in RAW_TEXT_ELEMENTS:
-                        self._raw_depth -= 1
+                    self._raw_depth -= popped.tag in RAW_TEXT_ELEMENTS
+                    self._verbatim_depth -= popped.tag in VERBATIM_ELEMENTS
                     self._close(popped)
                 return
 
     def handle_data(self, data: str) -> None:
-        if self._raw_depth == 0:
-            for buffer in self._active:
-                buffer.append(data)
+        if self._active and self._raw_depth == 0:
+            self._text.append(data)
+
+    def handle_comment(self, data: str) -> None:
+        self._end_text()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
+    def _end_text(self) -> None:
+        """Give the text since the last tag or comment to the fields that are open."""
+        if not self._text:
+            return
+        text = "".join(self._text)
+        self._text.clear()
+        if self.spec.shrink_blanks and not self._verbatim_depth and not text.strip(ASCII_BLANKS):
+            text = "\n" if "\n" in text else " "
+        for buffer in self._active:
+            buffer.append(text)
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
         element = _Element(tag)

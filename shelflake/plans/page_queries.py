@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions import runid
-from shelflake.operators import checks, landings
+from shelflake.operators import checks, landings, markup
 from shelflake.operators.extract import LIST_ITEM_SPEC, LISTING_SPEC, CardSpec, explode_cards, parse_pages
+from shelflake.session import checkpoint_root
 from shelflake.sources import tables
 
 
@@ -49,6 +50,27 @@ def empty_page_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.empty_pages(landings.latest_pages(tables.listing_pages(spark, folder)))
 
 
+def _changed_pages(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Bodies of the latest usable pages without a card, and the class names found for their cards."""
+    checkpoint_root(spark)
+    pages = tables.listing_pages(spark, folder)
+    latest = landings.latest_pages(pages).where(F.col("status").between(200, 299) & ~F.col("html_null")).checkpoint()
+    empty = latest.where(landings.card_count() == 0).select("run_id", "fetched_at")
+    changed = pages.join(empty, ["run_id", "fetched_at"], "left_semi").dropDuplicates(["run_id", "fetched_at"]).select("run_id", "html").checkpoint()
+    return changed, markup.new_class_names(markup.outlines(changed), latest.select(F.inline("cards")))
+
+
+def markup_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of pages whose class names have changed, found by the books known from other pages."""
+    changed, names = _changed_pages(spark, folder)
+    return markup.recover_cards(changed, names).select("run_id", "rank", "product_id", "title", "author", "metadata", "price")
+
+
+def changed_class_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tag and class name cards and their fields have on each page with changed markup."""
+    return _changed_pages(spark, folder)[1]
+
+
 def page_status_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Runs whose latest landing is not a usable response: ``run_id, status, url, fetched_at``."""
     return landings.page_status_gate(tables.listing_pages(spark, folder))

@@ -81,6 +81,14 @@ def run_rewrite(spark: SparkSession, folder: str, date: str = REWRITE_DATE) -> D
     return lake.read_runs(spark, root, "bronze", schemas.BRONZE, with_dates=True)
 
 
+def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of a Silver lake its runs, cards and data files, after all months but the latest were merged."""
+    root = scratch_path(spark, "lake")
+    stages.stage_silver(tables.scraped_cards(spark, folder), root, on_error="reject")
+    lake.merge_months(spark, root, "silver", schemas.SILVER)
+    return lake.month_files(spark, root, "silver", schemas.SILVER)
+
+
 def silver_run_scan(spark: SparkSession, folder: str, run_ids: list[str] | None = None,
                     dates: tuple[str, str] = SILVER_SCAN_DATES) -> DataFrame:
     """Stored Silver rows of chosen runs, reading only those runs' partitions.

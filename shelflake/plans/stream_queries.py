@@ -29,6 +29,12 @@ def streaming_daily_landings(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_landings(stream, scratch_path(spark, "stream"))
 
 
+def missing_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without a usable page landed in time, with failed landings and the first later success."""
+    stream = file_stream(spark, folder, schemas.LISTING_PAGES, "listing_pages")
+    return jobs.missing_run_alerts(stream, scratch_path(spark, "stream"))
+
+
 def incremental_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking fact of every accepted run after streaming the landed pages through all layers."""
     stream = file_stream(spark, folder, schemas.LISTING_PAGES, "listing_pages")
@@ -54,3 +60,15 @@ SELECT (fetched_at AT TIME ZONE 'UTC')::DATE AS fetch_date, count(*) AS landings
        count(*) FILTER (WHERE lt IS NOT NULL AND epoch_us(fetched_at) - epoch_us(lt) > 86400000000) AS late_landings,
        count(DISTINCT run_id) AS runs
 FROM t GROUP BY 1"""
+
+
+MISSING_RUN_ALERTS_SQL = """
+WITH t AS (SELECT DISTINCT run_id, fetched_at AT TIME ZONE 'UTC' AS fetched, status BETWEEN 200 AND 299 AND html IS NOT NULL AS ok,
+                  CASE WHEN regexp_full_match(run_id, '[0-9]{8}_[0-9]{6}') THEN try_strptime(run_id, '%Y%m%d_%H%M%S') END::DATE AS day
+           FROM listing_pages),
+l AS (SELECT * FROM t WHERE day IS NOT NULL),
+cal AS (SELECT unnest(generate_series((SELECT min(day) FROM l), (SELECT max(fetched)::DATE - 2 FROM l), INTERVAL 1 DAY))::DATE AS day)
+SELECT cal.day AS missed_date, count(*) FILTER (WHERE fetched < cal.day + INTERVAL 2 DAY) AS failed_landings,
+       min(fetched) FILTER (WHERE ok AND fetched >= cal.day + INTERVAL 2 DAY) AS recovered_at
+FROM cal LEFT JOIN l ON l.day = cal.day
+GROUP BY cal.day HAVING count(*) FILTER (WHERE ok AND fetched < cal.day + INTERVAL 2 DAY) = 0"""

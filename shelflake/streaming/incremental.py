@@ -60,10 +60,11 @@ class IncrementalLake:
         return self.layer("fact_ranking")
 
     def violations(self) -> DataFrame:
+        """`run_id, fetched_at, reason, cards` of the runs whose latest landing was rejected."""
         from pyspark.sql import SparkSession
 
         spark = SparkSession.getActiveSession()
-        return self.violation_log().current(spark)
+        return self.violation_log().current(spark).join(self.registry().current(spark), ["run_id", "fetched_at"], "left_semi")
 
 
 def incremental_pipeline(pages_stream: DataFrame, root: str, every: str | None = None) -> IncrementalLake:

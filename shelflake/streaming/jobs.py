@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from shelflake.functions import runid
@@ -26,6 +26,13 @@ DAY_RUN_LANDINGS = StructType([
     StructField("fetch_date", DateType()), StructField("run_id", StringType()), StructField("landings", LongType()),
     StructField("ok_landings", LongType()), StructField("late_landings", LongType())])
 
+DATED_LANDING = StructType([
+    StructField("day", DateType()), StructField("run_id", StringType()), StructField("fetched_at", TimestampType()),
+    StructField("ok", BooleanType())])
+
+ALERT = StructType([
+    StructField("missed_date", DateType()), StructField("failed_landings", LongType()),
+    StructField("recovered_at", TimestampType()), StructField("raised", BooleanType())])
 
 
 def latest_landings(pages_stream: DataFrame, state_root: str) -> DataFrame:
@@ -70,3 +77,47 @@ def daily_landings(pages_stream: DataFrame, state_root: str, late_hours: float =
     return per.groupBy("fetch_date").agg(
         F.sum("landings").alias("landings"), F.sum("ok_landings").alias("ok_landings"),
         F.sum("late_landings").alias("late_landings"), F.count(F.lit(1)).alias("runs"))
+
+
+def missed_days(landings: DataFrame) -> DataFrame:
+    """Days without a usable landing in time: ``missed_date, failed_landings, recovered_at``.
+
+    ``landings``: ``day, run_id, fetched_at, ok``, each once.  A day's deadline is 24 hours after it ends.  The
+    latest fetch is the clock: days count from the first one with a landing to the last whose deadline it passed,
+    whether anything of them landed or not.
+    """
+    deadline = F.date_add("day", 2).cast("timestamp")
+    in_time = F.col("fetched_at") < deadline
+    days = landings.groupBy("day").agg(
+        F.max(F.col("ok") & in_time).alias("met"), F.count(F.when(in_time, 1)).alias("failed_landings"),
+        F.min(F.when(F.col("ok") & ~in_time, F.col("fetched_at"))).alias("recovered_at"))
+    span = landings.agg(F.min("day").alias("first"), F.date_sub(F.to_date(F.max("fetched_at")), 2).alias("last"))
+    calendar = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("missed_date"))
+    return (calendar.join(days, F.col("missed_date") == F.col("day"), "left").where(~F.coalesce("met", F.lit(False)))
+            .select("missed_date", F.coalesce("failed_landings", F.lit(0)).cast("long").alias("failed_landings"), "recovered_at"))
+
+
+def missing_run_alerts(pages_stream: DataFrame, state_root: str, every: str | None = None) -> DataFrame:
+    """Alerts for days on which no usable page landed in time, raised as soon as their deadline has passed.
+
+    Landings are kept once each in Spark's state store.  After every micro-batch the alerts are worked out anew
+    and only changes are logged: a new alert, other figures of one, or its withdrawal when a landing fetched in
+    time arrives late in the stream.  A batch that is run again after a stop replaces its own changes, so no
+    alert is lost or raised twice.  Returns the alerts that stand now, see :func:`missed_days`.
+    """
+    spark = pages_stream.sparkSession
+    ok = F.col("status").between(200, 299) & F.col("html").isNotNull()
+    seen = (pages_stream.select(runid.logical_date("run_id").alias("day"), "run_id", "fetched_at", ok.alias("ok"))
+            .where("day is not null").groupBy("day", "run_id", "fetched_at").agg(F.max("ok").alias("ok")))
+    landings = UpdateLog(f"{state_root}/dated_landings", DATED_LANDING, ["run_id", "fetched_at"])
+    alerts = UpdateLog(f"{state_root}/alerts", ALERT, ["missed_date"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        landings.write(batch, batch_id)
+        now = missed_days(landings.current(spark, before_batch=batch_id + 1)).withColumn("raised", F.lit(True))
+        before = alerts.current(spark, before_batch=batch_id).where("raised")
+        gone = before.join(now, "missed_date", "left_anti").withColumn("raised", F.lit(False))
+        alerts.write(now.exceptAll(before).unionByName(gone), batch_id)
+
+    drain(seen, f"{state_root}/checkpoint-alerts", on_batch, every=every)
+    return alerts.current(spark).where("raised").drop("raised")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.operators import checks, landings, model, silver
-from shelflake.operators.extract import LIST_ITEM_SPEC, CardParser, CardSpec, Field, Selector
+from shelflake.operators.extract import LIST_ITEM_SPEC, LISTING_SPEC, CardParser, CardSpec, Field, Selector
 from shelflake.plans import stages
 from tests import golden
 
@@ -140,3 +140,19 @@ def test_page_without_discounts_types_every_discount_as_zero(spark):
     typed = silver.to_silver(stages.bronze_rows(checked))
     assert [(r["discount_pct"], r["list_price"]) for r in typed.collect()] == [(0, 0)] * 3
     assert dict(typed.dtypes)["discount_pct"] == "int"
+
+
+def test_blank_text_between_tags_shrinks_in_listings_only():
+    """Made-up markup: runs of white space alone, with text beside them, and in elements that keep them."""
+    def title(inner):
+        return CardParser(LISTING_SPEC).parse(f'<div class="box-producto"><h3 class="nombre">{inner}</h3></div>')[0][1]
+
+    assert title("<b>A</b>   <i>B</i>") == "A B"
+    assert title("<b>A</b> \t\n  <i>B</i>") == "A\nB"
+    assert title("<b>A</b>  <!-- x -->  <i>B</i>") == "A  B"
+    assert title("<b>A</b>  </u>  <i>B</i>") == "A  B"
+    assert title("<b>A</b> &#32; <i>B</i>") == "A B"
+    assert title("<b>A  </b>and   more<i>B</i>") == "A  and   moreB"
+    assert title("<b>A</b>\u00a0 \u00a0<i>B</i>") == "A\u00a0 \u00a0B"
+    assert title("<pre><b>A</b>   <i>B</i></pre>") == "A   B"
+    assert CardParser(LIST_ITEM_SPEC).parse("<li><a><b>A</b>   <i>B</i></a>") == [["A   B"]]

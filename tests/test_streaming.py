@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.plans import pipeline_queries, stream_queries
+from shelflake.plans import page_queries, pipeline_queries, stream_queries
 from shelflake.sources import tables
 from shelflake.streaming import jobs
 from shelflake.streaming.incremental import incremental_pipeline
 from shelflake.streaming.sinks import file_stream
+from tests import golden
 from tests.compare import diff, duckdb_rows
 
 
@@ -77,8 +79,45 @@ def test_incremental_pipeline_equals_batch(spark, sf001, scratch):
     batch = pipeline_queries.end_to_end_runs(spark, sf001).collect()
     _same(target.fact().collect(), batch)
     _same(nothing_new.fact().collect(), batch)
-    reasons = {r["reason"] for r in target.violations().collect()}
-    assert {"bad_run_id", "bad_status", "no_cards", "missing_field", "bad_price"} >= reasons
+    listed = [(r["run_id"], r["reason"], r["cards"]) for r in target.violations().collect()]
+    assert listed
+    _same(listed, page_queries.run_violations(spark, sf001).select("run_id", "reason", "cards").collect())
+
+
+def test_a_refetch_replaces_the_violations_of_its_run(spark, scratch):
+    """Made-up landings of one run: bad, good, and bad for another reason; a second run stays bad."""
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "inc")
+    bad_price = golden.PAGE.replace('data-precio="5000"', 'data-precio="agotado"')
+    run, other = "20260719_000001", "20260720_000001"
+    for minute, (html, reasons) in enumerate([("<p>none</p>", {"no_cards"}), (golden.PAGE, set()), (bad_price, {"bad_price"})]):
+        rows = [(run, "u", 200, html, dt.datetime(2026, 7, 20, 1, minute))]
+        if not minute:
+            rows.append((other, "u", 404, None, dt.datetime(2026, 7, 20, 1)))
+        _land(spark.createDataFrame(rows, schemas.LISTING_PAGES), landing, f"part{minute}")
+        target = incremental_pipeline(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), root)
+        assert {(r.run_id, r.reason) for r in target.violations().collect()} == {(run, x) for x in reasons} | {(other, "bad_status")}
+        assert target.fact().count() == (3 if not reasons else 0)
+
+
+def test_alerts_in_any_order_and_after_restarts(spark, scratch):
+    """Made-up landings around 2026-03: a missed day, one saved later, one with no landing, and late news."""
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+
+    def land(name, *rows):
+        pages = [(run, "u", status, "<p>" if status == 200 else None, dt.datetime.fromisoformat(at + "+00:00")) for run, status, at in rows]
+        _land(spark.createDataFrame(pages, schemas.LISTING_PAGES), landing, name)
+        found = jobs.missing_run_alerts(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), state)
+        return {(r.missed_date.day, r.failed_landings, r.recovered_at and r.recovered_at.day) for r in found.collect()}
+
+    first = ("20260301_080000", 200, "2026-03-01T08:00:00")
+    assert land("a", first, first, ("20260302_080000", 503, "2026-03-02T08:00:00"), ("yesterday", 200, "2026-04-01T00:00:00")) == set()
+    assert land("b", ("20260304_080000", 500, "2026-03-04T00:00:00")) == {(2, 1, None)}
+    assert land("c", ("20260302_080000", 200, "2026-03-05T00:00:00")) == {(2, 1, 5), (3, 0, None)}
+    assert land("d", ("20260303_090000", 200, "2026-03-04T23:59:59")) == {(2, 1, 5)}  # fetched in time, arrived late
+    log = jobs.UpdateLog(f"{state}/alerts", jobs.ALERT, ["missed_date"])
+    before = sorted(os.listdir(log.path))
+    assert {r.missed_date.day for r in jobs.missing_run_alerts(file_stream(spark, landing + "/*", schemas.LISTING_PAGES), state).collect()} == {2}
+    assert sorted(os.listdir(log.path)) == before
 
 
 def test_incremental_replays_a_batch_after_a_crash(spark, sf001, scratch):
