@@ -8,7 +8,8 @@ kind and format: digits stay digits, letters keep their case, punctuation stays,
 and a name keeps its title, its gender where title or given name tell it, and its script.
 
 All distinct parts are then checked: no two may share a surrogate, and none may equal a part that
-occurs in the texts.  Those that clash draw again until none does.
+occurs in the texts.  Those that clash draw again until none does.  Surrogates get longer with the
+attempts, so there are enough of them even where a corpus holds nearly all values of a format.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ FULL_NAME = rf"{one_of(MALE_GIVEN + FEMALE_GIVEN)}(?:-{NAME})? (?:(?:{one_of(MAL
 
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?=[\w.-]++[\"']? ?[=:])(?i:[\w.-]*?(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|private)[_-]?key)s?(?:[_.-][\w.-]*+|[0-9]++)?)"
+    "secret": r"(?<![\w.-])(?=[\w.-]++[\"']? ?[=:])(?i:[\w.-]*?(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|private)[_-]?key)s?(?:[_.-][\w.-]*+|[0-9]++)?)"
               r"[\"']? ?[=:] ?(?:\"[^\"\n]{4,}+\"|'[^'\n]{4,}+'|[^\"'\s][^\"\s]{5,}+)",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp_|sk-)[A-Za-z0-9]{20,}+",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -136,6 +137,10 @@ def parts_of(entity: Column) -> Column:
         kind == "person", let(F.split(entity, " "), lambda words: F.transform(words, lambda w, i: word(words, w, i)))).otherwise(other(kind)))
 
 
+#: Attempts at the same length before a number, secret or address of a mailbox gets one more sign for each.
+SAME_LENGTH = 4
+
+
 def draws(key: str, entity: Column, attempt: Column) -> Column:
     """128 hexadecimal digits that depend on the key, the entity and the attempt."""
     return F.sha2(F.concat_ws("\u0000", F.lit(key), attempt.cast("string"), entity), 512)
@@ -157,12 +162,16 @@ def same_format(text: Column, stream: Column) -> Column:
 
 
 def name(kind: Column, value: Column, stream: Column, attempt: Column) -> Column:
-    """A family or given name in the script of `value`; given names get longer with the attempts, so there are always enough."""
+    """A family or given name in the script of `value`, longer with each attempt."""
+    def some(choices: list[str], first: int, least: int, most: int, between: str) -> Column:
+        drawn = F.transform(F.sequence(F.lit(first), F.least(F.lit(most), attempt + least) + (first - 1)),
+                            lambda k: F.element_at(F.lit(choices), draw(stream, k, 16) + 1))
+        return F.array_join(drawn, between)
+
     def given(names: list[str]) -> Column:
-        some = [F.element_at(F.lit(names), draw(stream, F.lit(k), 16) + 1) for k in range(4)]
-        return F.array_join(F.slice(F.array(*some), F.lit(1), F.least(F.lit(4), attempt + 1)), "-")
+        return some(names, 0, 1, 10, "-")
 
-    family = F.initcap(F.concat(*(F.element_at(F.lit(SYLLABLES), draw(stream, F.lit(k), 16) + 1) for k in range(1, 6))))
+    family = F.initcap(some(SYLLABLES, 1, 5, 15, ""))
     latin = F.when(kind == "family", family).when(kind == "female", given(FEMALE_NAMES)).otherwise(given(MALE_NAMES))
     return F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin)
 
@@ -170,14 +179,15 @@ def name(kind: Column, value: Column, stream: Column, attempt: Column) -> Column
 def surrogate(part: Column, key: str, attempt: Column) -> Column:
     """What stands in for a part (`kind value`) at the given attempt."""
     kind, value = F.substring_index(part, " ", 1), F.regexp_replace(part, "^[a-z_]+ ", "")
+    more = F.repeat(F.lit("0"), F.greatest(attempt - SAME_LENGTH, F.lit(0)))
 
     def drawn(stream: Column) -> Column:
         octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (draw(stream, i, 254) + 1).cast("string")), ".")
-        email = F.concat(same_format(F.substring_index(value, "@", 1), stream), F.lit("@"),
+        email = F.concat(same_format(F.concat(F.substring_index(value, "@", 1), more), stream), F.lit("@"),
                          F.substr(F.translate(draws(key, F.lower(F.substring_index(value, "@", -1)), F.lit(0)), "0123456789", "ghijklmnop"),
                                   F.lit(1), F.lit(8)), F.lit(".example"))
         return (F.when(kind == "email", email).when(kind == "address", octets)
-                .when(kind.isin("family", "male", "female"), name(kind, value, stream, attempt)).otherwise(same_format(value, stream)))
+                .when(kind.isin("family", "male", "female"), name(kind, value, stream, attempt)).otherwise(same_format(F.concat(value, more), stream)))
 
     return let(draws(key, F.when(kind == "email", F.lower(part)).otherwise(part), attempt), drawn)
 
@@ -188,9 +198,10 @@ def replaced(entity: Column, key: str, attempts: Column) -> Column:
         return surrogate(part, key, F.coalesce(F.try_element_at(attempts, part), F.lit(0)))
 
     def spread(value: Column, signs: Column) -> Column:
-        """`value` with its letters and digits taken from `signs` in turn."""
-        return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[A-Z0-9]"), F.substr(
-            signs, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^A-Z0-9]", "")), F.lit(1))).otherwise(c)), "")
+        """`value` with its letters and digits taken from `signs` in turn; signs left over follow."""
+        rest = F.substr(signs, F.length(F.regexp_replace(value, "[^A-Z0-9]", "")) + 1)
+        return F.concat(F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[A-Z0-9]"), F.substr(
+            signs, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^A-Z0-9]", "")), F.lit(1))).otherwise(c)), ""), rest)
 
     def other(kind: Column, part: Column) -> Column:
         start = kept_start(entity, kind)
@@ -214,7 +225,7 @@ def parts_in(found: Column) -> Column:
     return F.explode(F.array_distinct(F.filter(F.flatten(F.transform(found, parts_of)), lambda p: p != ""))).alias("part")
 
 
-def clashing_parts(found: DataFrame, key: str, rounds: int = 20) -> DataFrame | None:
+def clashing_parts(found: DataFrame, key: str, rounds: int = 60) -> DataFrame | None:
     """`part, attempt` of those whose first surrogate is taken; None if there are none."""
     parts = found.select(parts_in(F.col("__found"))).distinct().checkpoint()
     chosen = parts.withColumn("attempt", F.lit(0))
@@ -247,7 +258,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         attempts = F.col("__attempts")
     new = F.transform("__found", lambda e: replaced(e, key, attempts))
     between = F.split("text", F.col("__pattern"), -1)
-    text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__new"), i), F.lit("")))), "")
+    text = F.array_join(F.zip_with(between, "__new", lambda part, e: F.concat(part, F.coalesce(e, F.lit("")))), "")
     n = F.coalesce(F.size("__found"), F.lit(0))
     return (found.withColumn("__new", F.when(F.size("__found") > 0, new))
             .withColumn("text", F.when(F.size("__found") > 0, text).otherwise(F.col("text")))

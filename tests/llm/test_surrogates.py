@@ -70,5 +70,15 @@ def test_equal_surrogates_are_drawn_again(spark, monkeypatch):
     assert rows[6].text == " ".join(r.text for r in rows[:6])
 
 
+def test_formats_with_few_free_values_get_longer(spark):
+    """More than half of all four-digit secrets, and every mailbox of one letter."""
+    pins = [f"pwd='{n:04}'" for n in range(0, 10_000, 10) for n in range(n, n + 6)]
+    boxes = [f"{c}@mail.example.com" for c in "abcdefghijklmnopqrstuvwxyz"]
+    *new, mail = replaced(spark, ["\n".join(pins[at:at + 500]) for at in range(0, len(pins), 500)] + [" ".join(boxes)])
+    values = re.findall(r"'(\d+)'", " ".join(new))
+    assert len(values) == len(set(values)) == len(pins) and not set(values) & {p[5:9] for p in pins}
+    assert len(set(mail.split())) == len(boxes)
+
+
 def test_no_rows(spark):
     assert surrogates.replace_entities(documents(spark, []), "key").count() == 0
