@@ -19,14 +19,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.llm.streaming_groups import Answer, pass_by
+from shelflake.llm.streaming_groups import GROUP, Answer, Groups, pass_by
 from shelflake.llm.vectors import matrix, valid
 
 SAMPLE, FANOUT, LEAF = 20_000, 8, 128
-GROUP, ANCHORS = 32_768, 64
+ANCHORS = 64
 LEAST, MOST = -(2**62), 2**62
 FOUND = "query long, window int, vec_id long, score long"
 
@@ -139,16 +139,7 @@ class WindowSearch:
         self.tree = tree
         self.ids, self.labels = sample["vec_id"].to_numpy(), sample["label"].to_numpy()
         self.rows = padded(matrix(sample["vector"]), tree.width)
-        self.chunks = np.maximum(1, -(-counts // GROUP))
-        # small leaves share a group until it is full, a larger one has groups of its own
-        self.firsts, group, held = np.zeros(len(counts), int), 0, 0
-        for leaf, n in enumerate(counts.tolist()):
-            if held and held + n > GROUP:
-                group, held = group + 1, 0
-            self.firsts[leaf], held = group, held + n
-            if n > GROUP:
-                group, held = group + int(self.chunks[leaf]), 0
-        self.groups = group + 1
+        self.groups = Groups(counts, GROUP)
 
     def routes(self, same: bool, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """Anchors once for each group that may hold a row they want, with windows as narrow as the sample shows."""
@@ -171,10 +162,8 @@ class WindowSearch:
         sizes = np.array([len(x) for x in lows])
         owner = np.repeat(np.arange(len(sizes)), sizes)
         reached = self.tree.reached(asked[owner], np.array(sum(lows, []), np.int64), np.array(sum(highs, []), np.int64))
-        wanted = np.zeros((len(sizes), self.groups), bool)
-        for leaf in np.flatnonzero(reached.any(axis=0)):
-            some = owner[reached[:, leaf]]
-            wanted[some, self.firsts[leaf]:self.firsts[leaf] + self.chunks[leaf]] = True
+        window, leaf = np.nonzero(reached)
+        wanted = self.groups.wanted(owner[window], leaf, len(sizes))
         row, group = np.nonzero(wanted)
         taken = part.set_column(part.schema.names.index("lows"), "lows", pa.array(lows, pa.list_(pa.int64()))).take(pa.array(row))
         return pa.RecordBatch.from_arrays([*taken.columns, pa.array(group, pa.int32())], [*taken.schema.names, "group"])
@@ -221,16 +210,10 @@ class WindowSearch:
         """
         columns = "query long, label long, vector array<long>, lows array<long>, highs array<long>"
         asked = anchors.select(*[part.split()[0] for part in columns.split(", ")]).mapInArrow(self.routes(same, k), f"{columns}, group int")
-        found = pass_by(self.grouped(placed), asked, self.answers(same, k), FOUND)
+        found = pass_by(placed.withColumn("group", self.groups.of("leaf", "vec_id")), asked, self.answers(same, k), FOUND)
         order = Window.partitionBy("query", "window").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    def grouped(self, placed: DataFrame) -> DataFrame:
-        """Rows with the group in which their leaf is searched."""
-        def of_leaf(values: np.ndarray) -> Column:
-            return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("leaf") + 1)
-        return placed.withColumn("group", (of_leaf(self.firsts) + F.pmod(F.xxhash64("vec_id"), of_leaf(self.chunks))).cast("int"))
-
 
 def one_per_id(rows: DataFrame) -> DataFrame:
     """One row of every `vec_id`, the one with the least label and vector."""

@@ -4,9 +4,11 @@ Centroids come from splitting the largest cluster of a bounded sample again and
 the lists balanced.  All vectors are indexed: each goes to the list of its nearest centroid and to those
 of others about as near, so vectors at a border are found from both sides.  A query searches the lists
 whose centroids are not much farther than its nearest; how many grows with the number of lists, because
-true neighbours spread over more of them.  The few lists of a vector are found by walking a neighbour
-graph that every worker holds in memory, the many of a query by comparing it with all centroids.  The
-number of centroids is bounded, and longer lists are searched in chunks.
+true neighbours spread over more of them.  Lists are found by walking a neighbour graph of the centroids
+that every worker holds in memory.  The number of centroids is bounded.
+
+Lists are searched in groups of bounded size.  A query is sent once to each group with a list that it
+searches, and queries stream by the group's vectors, so no task holds all of them.
 
 Inner products become distances by one more component, which brings every vector to the length of the
 longest; queries have 0 there.
@@ -15,18 +17,22 @@ longest; queries have 0 there.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm.common import read
+from shelflake.llm.streaming_groups import Answer, Groups, pass_by
 from shelflake.llm.vectors import best_ids, distinct_vectors, matrix, queries_of, ranked, valid
 
-SAMPLE, LIST_SIZE, MOST_LISTS, CHUNK = 20_000, 256, 4096, 8192
-LINKS, BEAM = 16, 72
+SAMPLE, LIST_SIZE, MOST_LISTS = 20_000, 256, 4096
+#: Links of a centroid, and how many near centroids a walk keeps besides those it is asked for.
+LINKS, SPARE = 16, 8
+QUERIES = 64
 LEAST_PROBES, PROBES_PER_ROOT = 64, 4
 
 
@@ -67,20 +73,21 @@ class CentroidGraph:
         random = np.random.default_rng(seed)
         near = min(LINKS, n)
         self.links = np.hstack([np.argsort(distances(centroids, centroids), axis=1)[:, :near], random.integers(0, n, (n, LINKS // 4))])
-        self.entries = random.permutation(n)[:BEAM]
+        self.entries = random.permutation(n)
 
-    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The centroids found near each point, nearest first, and their distances.
+    def search(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """About the `most` centroids nearest to each point, nearest first, and their distances.
 
         All points walk at once: each looks at the links of its nearest centroid not yet visited, until
         everything in its beam is visited.
         """
-        n, width = len(points), len(self.entries)
-        beam = np.tile(self.entries, (n, 1))
-        far = np.sqrt(distances(points, self.centroids[self.entries]))
+        entries = self.entries[:most + SPARE]
+        n, width = len(points), len(entries)
+        beam = np.tile(entries, (n, 1))
+        far = np.sqrt(distances(points, self.centroids[entries]))
         visited = np.zeros((n, len(self.centroids)), bool)
         seen = np.zeros_like(visited)
-        seen[:, self.entries] = True
+        seen[:, entries] = True
         rows = np.arange(n)
         while len(rows):
             open_ = np.where(np.take_along_axis(visited[rows], beam[rows], 1), np.inf, far[rows])
@@ -99,31 +106,45 @@ class CentroidGraph:
             both, apart = np.hstack([beam[rows], new]), np.hstack([far[rows], apart])
             keep = np.argsort(apart, axis=1, kind="stable")[:, :width]
             beam[rows], far[rows] = np.take_along_axis(both, keep, 1), np.take_along_axis(apart, keep, 1)
-        order = np.argsort(far, axis=1, kind="stable")
-        return np.take_along_axis(beam, order, 1), np.take_along_axis(far, order, 1)
-
-    def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `most` centroids nearest to each point, nearest first, and their distances."""
-        far = np.sqrt(distances(points, self.centroids))
         order = np.argsort(far, axis=1, kind="stable")[:, :most]
         return order, np.take_along_axis(far, order, 1)
 
 
-def with_lists(rows: DataFrame, graph: CentroidGraph, longest: float, ratio: float, most: int, query: bool) -> DataFrame:
-    """Each row once for every list that it belongs to or, for a query, searches."""
+def lists_of(part: pa.RecordBatch, graph: CentroidGraph, longest: float, ratio: float, most: int, query: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and lists: to which a row belongs or, for a query, which it searches."""
+    points = lengthened(matrix(part["vector"]), longest, query, graph.centroids.shape[1])
+    found, far = graph.search(points, most)
+    row, place = np.nonzero((far <= ratio * far[:, :1] + 1e-12) & np.isfinite(far))
+    return row, found[row, place]
+
+
+def stored_in_lists(rows: DataFrame, graph: CentroidGraph, longest: float, ratio: float, most: int) -> DataFrame:
+    """Each row once for every list that it belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                points = lengthened(matrix(part["vector"]), longest, query, graph.centroids.shape[1])
-                found, far = graph.nearest(points, most) if query else graph.search(points)
-                chosen = (far[:, :most] <= ratio * far[:, :1] + 1e-12) & np.isfinite(far[:, :most])
-                row, place = np.nonzero(chosen)
+                row, found = lists_of(part, graph, longest, ratio, most, False)
                 taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found[row, place], pa.int32())], [*part.schema.names, "list"])
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found, pa.int32())], [*part.schema.names, "list"])
+
+    return rows.mapInArrow(run, "key long, vector array<double>, ids array<long>, list int")
+
+
+def sent_to_groups(queries: DataFrame, graph: CentroidGraph, groups: Groups, longest: float, ratio: float, most: int) -> DataFrame:
+    """Each query once for every group with a list that it searches, and all its lists."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                row, found = lists_of(part, graph, longest, ratio, most, True)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.num_rows))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+                to, group = np.nonzero(groups.wanted(row, found, part.num_rows))
+                taken = pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "lists"]).take(pa.array(to))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(group, pa.int32())], [*taken.schema.names, "group"])
 
-    kinds = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return rows.mapInArrow(run, f"{kinds}, list int")
+    return queries.mapInArrow(run, "query long, vector array<double>, lists array<int>, group int")
 
 
 def lengthened(rows: np.ndarray, longest: float, query: bool, width: int) -> np.ndarray:
@@ -138,22 +159,37 @@ def lengthened(rows: np.ndarray, longest: float, query: bool, width: int) -> np.
     return np.hstack([rows, np.sqrt(np.maximum(0, 1 - (rows ** 2).sum(axis=1)))[:, None]])
 
 
-def search_list(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The k + 1 best ids of one chunk of a list for each query that searches it."""
-    out: list[tuple[int, int, float]] = []
-    if queries.num_rows and candidates.num_rows:
-        asked, rows = matrix(queries["vector"]), matrix(candidates["vector"])
-        width = max(asked.shape[1], rows.shape[1])
-        asked, rows = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (asked, rows))
-        ids, keys = candidates["ids"].to_pylist(), queries["query"].to_pylist()
-        for at in range(0, len(asked), 512):
-            for query, scores in zip(keys[at:at + 512], asked[at:at + 512] @ rows.T, strict=True):
-                least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k + 1 else -np.inf
-                some = np.flatnonzero(scores >= least)
-                out += [(query, i, s) for i, s in zip(*best_ids(scores[some], [ids[a] for a in some], k + 1), strict=True)]
-    columns = list(zip(*out, strict=True)) or [[], [], []]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                    ["query", "vec_id", "score"])
+def search_group(k: int) -> Callable[[pa.Table], Answer]:
+    """How a group of lists answers queries: the k + 1 best ids in the lists that each query searches."""
+    def prepare(table: pa.Table) -> Answer:
+        _, first, place = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+        rows, ids = matrix(table["vector"])[first], table["ids"].take(pa.array(first)).to_pylist()
+        lists = table["list"].to_numpy()
+        order = np.argsort(lists, kind="stable")
+        held, begins = np.unique(lists[order], return_index=True)
+        members = dict(zip(held.tolist(), np.split(place[order], begins[1:]), strict=True))
+
+        def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for at in range(0, batch.num_rows, QUERIES):
+                part, out = batch.slice(at, QUERIES), []
+                asked = matrix(part["vector"])
+                width = max(asked.shape[1], rows.shape[1])
+                asked, some_rows = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (asked, rows))
+                searched = part["lists"].flatten().to_numpy()
+                owner = np.repeat(np.arange(len(asked)), np.asarray(pc.list_value_length(part["lists"])))
+                scores = np.full((len(asked), len(rows)), -np.inf)
+                for number in np.intersect1d(searched, held).tolist():
+                    some, columns = owner[searched == number], members[number]
+                    scores[np.ix_(some, columns)] = asked[some] @ some_rows[columns].T
+                for query, own in zip(part["query"].to_pylist(), scores, strict=True):
+                    least = np.partition(own, -k - 1)[-k - 1] if len(own) > k + 1 else -np.inf
+                    some = np.flatnonzero((own >= least) & (own > -np.inf))
+                    out += [(query, i, s) for i, s in zip(*best_ids(own[some], [ids[a] for a in some], k + 1), strict=True)]
+                columns = list(zip(*out, strict=True)) or [[], [], []]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                                                 ["query", "vec_id", "score"])
+        return answer
+    return prepare
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, copies: int = 4, border: float = 1.1,
@@ -177,14 +213,13 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, copies:
     sample = lengthened(matrix(some["vector"]) if some.num_rows else np.ones((1, width)), longest, False, width + 1)
     graph = CentroidGraph(balanced_centroids(sample, min(MOST_LISTS, max(1, size // LIST_SIZE))))
     probes = probes or lists_to_search(len(graph.centroids))
-    stored = with_lists(candidates, graph, longest, border, copies, False).checkpoint()
-    chunks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
-    dealt = stored.join(chunks, "list").withColumn("chunk", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int"))
-    asked = with_lists(queries, graph, longest, reach, probes, True).join(
-        chunks.select(F.col("list").alias("list"), (F.col("chunks") - 1).alias("last")), "list").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.col("last"))))
-    found = asked.groupBy("list", "chunk").cogroup(dealt.groupBy("list", "chunk")).applyInArrow(
-        lambda a, b: search_list(a, b, k), "query long, vec_id long, score double")
+    stored = stored_in_lists(candidates, graph, longest, border, copies).checkpoint()
+    counts = np.zeros(len(graph.centroids), np.int64)
+    for number, n in stored.groupBy("list").count().collect():
+        counts[number] = n
+    groups = Groups(counts)
+    asked = sent_to_groups(queries, graph, groups, longest, reach, probes)
+    found = pass_by(stored.withColumn("group", groups.of("list", "key")), asked, search_group(k), "query long, vec_id long, score double")
     return ranked(found, askers, k)
 
 

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task holds of one group; more rows go into several groups.
+GROUP = 32_768
 Answer = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
@@ -40,3 +42,31 @@ def pass_by(held: DataFrame, passing: DataFrame, prepare: Callable[[pa.Table], A
                     yield from answer(batch.slice(at, end - at))
 
     return both.repartition("group").sortWithinPartitions("group", "__passing").mapInArrow(run, schema)
+
+
+class Groups:
+    """Numbered lists dealt to groups of bounded size: small lists share one, a large one has several of its own."""
+
+    def __init__(self, counts: np.ndarray, size: int = GROUP):
+        self.chunks = np.maximum(1, -(-counts // size))
+        self.firsts, group, held = np.zeros(len(counts), int), 0, 0
+        for number, n in enumerate(counts.tolist()):
+            if held and held + n > size:
+                group, held = group + 1, 0
+            self.firsts[number], held = group, held + n
+            if n > size:
+                group, held = group + int(self.chunks[number]), 0
+        self.count = group + 1
+
+    def of(self, number: str, key: str) -> Column:
+        """The group of a row, given the columns with the number of its list and with its key."""
+        def value(values: np.ndarray) -> Column:
+            return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(number) + 1)
+        return (value(self.firsts) + F.pmod(F.xxhash64(key), value(self.chunks))).cast("int")
+
+    def wanted(self, rows: np.ndarray, numbers: np.ndarray, n: int) -> np.ndarray:
+        """For n rows and each group: does the row want a list that is in the group?"""
+        out = np.zeros((n, self.count), bool)
+        for number in np.unique(numbers):
+            out[rows[numbers == number], self.firsts[number]:self.firsts[number] + self.chunks[number]] = True
+        return out
