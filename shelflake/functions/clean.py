@@ -25,10 +25,10 @@ PUBLISHER = r"^[^,]+"
 YEAR = rf"{_BEFORE}[0-9]{{4}}{_AFTER}"
 # The first comma-separated segment holding the lower-case word edición or edicion.
 EDITION = rf"[^,]*(?<!{_ALNUM})edici[óo]n(?!{_ALNUM})[^,]*"
-# Item condition keywords, case-sensitive, leftmost match.
-CONDITION = rf"{_BEFORE}(?:Nuevo|Usado|Como nuevo){_AFTER}"
+# Item condition keywords.
+CONDITIONS = ["Nuevo", "Usado", "Como nuevo"]
 # Binding keywords; the longer Rústica form is tried first at the same position.
-BINDING = rf"{_BEFORE}(?:Tapa Blanda|Tapa Dura|Rústica con Solapas|Rústica){_AFTER}"
+BINDINGS = ["Tapa Blanda", "Tapa Dura", "Rústica con Solapas", "Rústica"]
 # Digits at the very start.
 LEADING_DIGITS = r"^[0-9]+"
 NON_DIGIT = r"[^0-9]"
@@ -55,19 +55,32 @@ def pub_year(metadata: Column | str) -> Column:
     return F.coalesce(first_match(metadata, YEAR).try_cast("int"), F.lit(0))
 
 
-def edition(metadata: Column | str) -> Column:
+def keyword(metadata: Column | str, words: list[str], any_case: bool = False) -> Column:
+    """The leftmost of some keywords in their own spelling, the first listed at one place; NULL when none.
+
+    With ``any_case`` the lower-cased text is searched for the lower-cased keywords.
+    """
+    searched = [w.lower() for w in words] if any_case else words
+    found = first_match(F.lower(_col(metadata)) if any_case else metadata, rf"{_BEFORE}(?:{'|'.join(searched)}){_AFTER}")
+    return F.coalesce(*[F.when(found == w.lower(), F.lit(w)) for w in words]) if any_case else found
+
+
+def edition(metadata: Column | str, any_case: bool = False) -> Column:
     """First segment naming an edition, stripped; 'n/a' when none."""
+    if any_case:
+        named = F.filter(F.split(_col(metadata), ","), lambda part: F.lower(part).rlike(EDITION))
+        return F.coalesce(strip(F.get(named, 0)), F.lit(NOT_AVAILABLE))
     return F.coalesce(strip(first_match(metadata, EDITION)), F.lit(NOT_AVAILABLE))
 
 
-def item_condition(metadata: Column | str) -> Column:
+def item_condition(metadata: Column | str, any_case: bool = False) -> Column:
     """Leftmost condition keyword; NULL when none."""
-    return first_match(metadata, CONDITION)
+    return keyword(metadata, CONDITIONS, any_case)
 
 
-def binding(metadata: Column | str) -> Column:
+def binding(metadata: Column | str, any_case: bool = False) -> Column:
     """Leftmost binding keyword; 'n/a' when none."""
-    return F.coalesce(first_match(metadata, BINDING), F.lit(NOT_AVAILABLE))
+    return F.coalesce(keyword(metadata, BINDINGS, any_case), F.lit(NOT_AVAILABLE))
 
 
 def digits_only(c: Column | str) -> Column:

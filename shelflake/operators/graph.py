@@ -68,6 +68,32 @@ def author_name_clusters(cards: DataFrame) -> DataFrame:
     return members.join(clusters, "root").select("author", "cluster", "cluster_size")
 
 
+def work_ids(cards: DataFrame) -> DataFrame:
+    """``product_id, work_id``: editions of one work, which share a title and an author in any listing.
+
+    Names are compared by key, and empty ones link nothing.  Products are linked to the names they were
+    listed under, never to each other.  A work is named by its smallest product id.
+    """
+    names = cards.select("product_id", "title", "author").distinct()
+    keyed = names.withColumns({"title_key": name_key("title"), "author_key": name_key("author")}).where("title_key != '' and author_key != ''")
+    product = F.concat(F.lit("p:"), "product_id")
+    links = keyed.select(product.alias("src"), F.concat_ws("\u0000", F.lit("k:"), "title_key", "author_key").alias("dst"))
+    roots = star_components(links).where(F.col("node").startswith("p:")).select(F.substring("node", 3, 2**31 - 1).alias("product_id"), "root")
+    least = roots.groupBy("root").agg(F.min("product_id").alias("work_id"))
+    known = roots.join(least, "root").select("product_id", "work_id")
+    rest = names.select("product_id").distinct().join(known, "product_id", "left_anti")
+    return known.unionByName(rest.withColumn("work_id", F.col("product_id")))
+
+
+def work_ranking(cards: DataFrame) -> DataFrame:
+    """Per run and work: ``place`` among the run's works, ``best_rank``, and how many ``editions`` are listed."""
+    ranks = cards.groupBy("run_id", "product_id").agg(F.min("rank").alias("rank"))
+    works = ranks.join(work_ids(cards), "product_id").groupBy("run_id", "work_id").agg(
+        F.min("rank").alias("best_rank"), F.count(F.lit(1)).alias("editions"))
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("best_rank", "work_id")).cast("long")
+    return works.select("run_id", "work_id", place.alias("place"), "best_rank", "editions")
+
+
 def rank_chain_edges(lst: DataFrame) -> DataFrame:
     """Weighted links from each listed product to the one ranked just above it in a run."""
     w = Window.partitionBy("run_id").orderBy("rank")

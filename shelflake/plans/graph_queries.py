@@ -18,6 +18,12 @@ def author_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.author_name_clusters(tables.scraped_cards(spark, folder))
 
 
+def work_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Bestseller lists of works: all editions of a book hold one place."""
+    checkpoint_root(spark)
+    return graph.work_ranking(tables.typed_cards(spark, folder))
+
+
 def book_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of books over 'ranked just below' links between consecutive listings of a run."""
     checkpoint_root(spark)

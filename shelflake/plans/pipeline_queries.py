@@ -89,6 +89,14 @@ def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return lake.month_files(spark, root, "silver", schemas.SILVER)
 
 
+def silver_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in a stored Silver lake when keywords are recognised in upper and lower case alike."""
+    root = scratch_path(spark, "lake")
+    cards = tables.scraped_cards(spark, folder)
+    stages.stage_silver(cards, root, on_error="reject")
+    return stages.rebuild_silver(cards, root, any_case=True)
+
+
 def silver_run_scan(spark: SparkSession, folder: str, run_ids: list[str] | None = None,
                     dates: tuple[str, str] = SILVER_SCAN_DATES) -> DataFrame:
     """Stored Silver rows of chosen runs, reading only those runs' partitions.

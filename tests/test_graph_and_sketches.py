@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from shelflake.operators import graph
 from shelflake.plans import graph_queries
 from tests.compare import duckdb_rows
 
@@ -115,3 +116,12 @@ def test_star_components_on_long_chains_and_stars(spark):
     comps = [ids[0:300], ids[300:401], ids[401:451], ids[451:453]]
     expected = {n: min(c) for c in comps for n in c}
     assert got == expected
+
+
+def test_editions_of_a_work_hold_one_place(spark):
+    """Made-up listings: 3 and 20 share a spelling in another run, 20 and 100 another one; empty names link nothing."""
+    rows = [("r1", 1, "3", "El Mar", "Ana"), ("r1", 2, "20", " el  MAR", "ana "), ("r1", 3, "5", "", "Ana"), ("r1", 4, "6", "", "Ana"),
+            ("r1", 5, "100", "Sol", "Eva"), ("r1", 6, "3", "El Mar", "Ana"), ("r2", 1, "20", "Sol", "Eva"), ("r2", 2, "9", "Sol", "Ana")]
+    cards = spark.createDataFrame(rows + rows[:2], "run_id string, rank long, product_id string, title string, author string")
+    assert sorted(map(tuple, graph.work_ranking(cards).collect())) == [
+        ("r1", "100", 1, 1, 3), ("r1", "5", 2, 3, 1), ("r1", "6", 3, 4, 1), ("r2", "100", 1, 1, 1), ("r2", "9", 2, 2, 1)]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import pathlib
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.plans import pipeline_queries, stages
-from shelflake.sources import lake, tables
+from shelflake.sources import lake, run_files, tables
 from tests.compare import duckdb_rows
 
 RUN = "20260301_0000{:02d}"
@@ -110,6 +115,42 @@ def test_a_first_write_that_fails_leaves_nothing_visible(spark, scratch, monkeyp
     assert stages.read_layer(spark, scratch, "silver").count() == 0
 
 
+def test_rebuilding_silver_by_other_rules(spark, scratch):
+    """Made-up wordings in other cases, with the values that both sets of rules give them."""
+    wordings = {"Alba, 2020, 2 EDICIÓN , tapa dura, Como Nuevo": [("binding", "n/a", "Tapa Dura"), ("edition", "n/a", "2 EDICIÓN"),
+                                                                  ("item_condition", "Nuevo", "Como nuevo")],
+                "Alba, 1a edición, Rústica Con Solapas, USADO": [("binding", "Rústica", "Rústica con Solapas"), ("item_condition", None, "Usado")],
+                "Alba, Tapa Blanda, Nuevo": []}
+    rows = [(run, k, str(k), "Mar", "Ana", text, None, "10", None, "2026-03-01") for run in (RUN.format(1), RUN.format(2)) for k, text in enumerate(wordings, 1)]
+    cards = spark.createDataFrame(rows + rows[:2], schemas.BRONZE)
+    stages.stage_silver(cards, scratch)
+    changes = {tuple(r) for r in stages.rebuild_silver(cards, scratch, any_case=True).collect()}
+    assert changes == {(*change, 2, 1) for found in wordings.values() for change in found}
+    stored = stages.read_layer(spark, scratch, "silver")
+    assert stored.count() == 6 and {r.binding for r in stored.collect()} == {"Tapa Dura", "Rústica con Solapas", "Tapa Blanda"}
+    assert stages.rebuild_silver(cards, scratch, any_case=True).count() == 0
+
+
+def test_importing_run_files(spark, scratch):
+    """Made-up files of an older lake: in one of them the columns without values are integers."""
+    texts = {RUN.format(1): pa.nulls(2, pa.int32()), RUN.format(2): pa.array(["", None])}
+    for run, discounts in texts.items():
+        folder = f"{scratch}/old/year=2026/month=03/day=01"
+        os.makedirs(folder, exist_ok=True)
+        columns = [[1, 2], ["7", "8"], ["Mar", ""], ["Ana", "Ana"], ["Alba", "Alba"], discounts, ["10", "$ 20"], discounts, ["2026-03-01"] * 2]
+        pq.write_table(pa.table(columns, list(run_files.COLUMNS.values())), f"{folder}/data_{run}.parquet")
+    lake_root = f"{scratch}/new"
+    old = run_files.bronze_of_run_files(spark, f"{scratch}/old")
+    stages.import_cards(old, lake_root)
+    bronze = sorted(map(tuple, stages.read_layer(spark, lake_root, "bronze").collect()))
+    assert bronze == [(run, k, p, t, "Ana", "Alba", None if run == RUN.format(1) or k == 2 else "", c, None if run == RUN.format(1) or k == 2 else "", "2026-03-01")
+                      for run in texts for k, p, t, c in ((1, "7", "Mar", "10"), (2, "8", "", "$ 20"))]
+    assert stages.read_layer(spark, lake_root, "silver").count() == stages.read_layer(spark, lake_root, "fact_ranking").count() == 4
+    files = sorted(str(f) for f in pathlib.Path(lake_root).rglob("*"))
+    stages.import_cards(old, lake_root)
+    assert sorted(str(f) for f in pathlib.Path(lake_root).rglob("*")) == files
+
+
 def test_months_of_the_given_cards(spark, sf001):
     found = sorted(map(tuple, pipeline_queries.lake_compaction(spark, sf001).collect()))
     expected, _ = duckdb_rows(sf001, f"""
