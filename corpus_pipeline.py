@@ -3,6 +3,11 @@
 Each stage takes all documents that the one before it kept and returns the columns of `documents`; the
 last returns packed pieces.  Between stages the data is written as Parquet and read again, so a lost
 executor costs no more than the stage at work.
+
+Null, empty and blank texts are neither toxic nor near duplicates nor cut; they pass through to packing, where
+a null text counts as empty.  Texts of any length are worked on whole.  An empty table gives no pieces.  Further
+columns stay as they are, whatever their names, until packing.  Of rows with one id, one stays from the
+near-duplicate stage on; rows without an id all stay.
 """
 
 from __future__ import annotations
@@ -58,16 +63,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents of which nothing is left go.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("__doc"), "kept_text")
-    kept = docs.join(cut, F.col("doc_id") == F.col("__doc"), "left").where("kept_text is null or kept_text != ''")
-    text = F.coalesce("kept_text", "text")
+    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("__doc"), F.col("kept_text").alias("__kept"))
+    kept = docs.join(cut, F.col("doc_id") == F.col("__doc"), "left").where("__kept is null or __kept != ''")
+    text = F.coalesce("__kept", "text")
     return kept.withColumns({"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
                                               if "n_chars" in docs.columns else {})).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets."""
-    replaced = replace_entities(docs, SURROGATE_KEY)
+    replaced = replace_entities(docs.withColumnRenamed("n_replaced", "__n_replaced"), SURROGATE_KEY)
+    replaced = replaced.drop("n_replaced").withColumnRenamed("__n_replaced", "n_replaced")
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(docs.columns)
