@@ -6,7 +6,7 @@ import os
 
 import corpus_pipeline
 from shelflake.llm.near_duplicates import near_duplicates
-from tests.llm.tables import documents, words
+from tests.llm.tables import documents, odd_texts, words
 
 
 def test_stages_keep_columns_and_take_effect(spark, data_dir, tmp_path):
@@ -39,3 +39,19 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(str(r.doc_id) for r in once.collect()) == ["0", "1", "None"]
     cut = corpus_pipeline.cut_repeated_passages(spark, once.where("doc_id is not null"), "")
     assert sorted(r.doc_id for r in cut.collect()) == [0, 1]
+
+
+def test_odd_rows_and_clashing_columns_pass_every_stage(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = [(i, t, "own", 7, 8) for i, t in enumerate(odd_texts())]
+    schema = "doc_id long, text string, kept_text string, n_replaced int, score int"
+    for name, some in (("rows", rows), ("none", [])):
+        docs = spark.createDataFrame(some, schema)
+        for step, stage in corpus_pipeline.STAGES:
+            stage(spark, docs, folder).write.parquet(str(tmp_path / name / step))
+            docs = spark.read.parquet(str(tmp_path / name / step))
+            if step != "packing":
+                assert docs.columns == ["doc_id", "text", "kept_text", "n_replaced", "score"]
+                assert {tuple(r)[2:] for r in docs.collect()} == ({("own", 7, 8)} if some else set())
+        # of the two equal tiny texts and the two equal long ones, one each is left
+        assert {r.doc_id for r in docs.select("doc_id").collect()} == (set(range(len(rows))) - {4, 10} if some else set())
