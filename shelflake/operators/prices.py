@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.functions.text import name_key
 from shelflake.operators.sequence import previous_row
 
 
@@ -78,22 +79,79 @@ def price_quantiles(lst: DataFrame, accuracy: int = 10000) -> DataFrame:
             .select("month", "listings", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
 
 
-def discount_savings(lst: DataFrame, days: int = 30) -> DataFrame:
-    """Each discount of a book against the book's lowest price in the ``days`` days before it began.
+def discount_stretches(lst: DataFrame, *first: str) -> DataFrame:
+    """Each discount of a book: a stretch of listings with a discount, in run order.
 
-    A discount is a stretch of listings with a discount, in run order; days off the list do not end
-    it.  Its listings share the number of undiscounted listings that came before them.  One book has
-    at most one listing per run, which bounds the windows.
+    Days off the list do not end it.  Returns ``product_id, first_run, last_run, first_day, last_day`` and
+    the ``first`` columns as its first listing has them.  Listings of one discount share the number of
+    undiscounted listings before them.  That number is summed up by day first, so no task orders more than
+    a book's days, or its runs of one day.
     """
-    book = Window.partitionBy("product_id")
-    day = F.datediff("snapshot_date", F.lit("1970-01-01").cast("date"))
-    plain = (F.col("discount_pct") <= 0).cast("long")
-    stretches = (lst.withColumns({
-        "low": F.min("price").over(book.orderBy(day).rangeBetween(-days, -1)),
-        "before": F.sum(plain).over(book.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0))})
-        .where(F.col("discount_pct") > 0)
-        .groupBy("product_id", "before")
-        .agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
-             F.min_by("price", "run_id").alias("price"), F.min_by("low", "run_id").alias("low_30d")))
+    plain = F.coalesce((F.col("discount_pct") <= 0).cast("long"), F.lit(0))
+    rows = lst.withColumn("run_day", F.substring("run_id", 1, 8))
+    earlier_days = Window.partitionBy("product_id").orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("product_id", "run_day").agg(F.sum(plain).alias("n"))
+               .select("product_id", "run_day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("earlier")))
+    same_day = Window.partitionBy("product_id", "run_day").orderBy("run_id")
+    return (rows.withColumn("same_day", F.sum(plain).over(same_day)).where("discount_pct > 0")
+            .join(earlier, ["product_id", "run_day"])
+            .groupBy("product_id", (F.col("earlier") + F.col("same_day")).alias("before"))
+            .agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
+                 F.min_by("snapshot_date", "run_id").alias("first_day"), F.max_by("snapshot_date", "run_id").alias("last_day"),
+                 *(F.min_by(c, "run_id").alias(c) for c in first))
+            .drop("before"))
+
+
+def discount_savings(lst: DataFrame, days: int = 30) -> DataFrame:
+    """Each discount of a book against the book's lowest price in the ``days`` days before it began."""
+    day = F.datediff("first_day", F.lit("1970-01-01").cast("date"))
+    lately = Window.partitionBy("product_id").orderBy(day).rangeBetween(-days, -1)
+    lows = (lst.groupBy("product_id", F.col("snapshot_date").alias("first_day")).agg(F.min("price").alias("day_low"))
+            .select("product_id", "first_day", F.min("day_low").over(lately).alias("low_30d")))
     saving = F.when(F.col("low_30d") != 0, F.lit(100.0) * (F.col("low_30d") - F.col("price")) / F.col("low_30d"))
-    return stretches.select("product_id", "first_run", "last_run", "price", "low_30d", saving.alias("saving_pct"))
+    return discount_stretches(lst, "price").join(lows, ["product_id", "first_day"], "left").select(
+        "product_id", "first_run", "last_run", "price", "low_30d", saving.alias("saving_pct"))
+
+
+def discount_overlaps(lst: DataFrame) -> DataFrame:
+    """Each discount with the number of the publisher's other discounts that run at the same time.
+
+    Many at once mean a sale of the publisher rather than an offer on one book.  Discounts overlap if they
+    share a day between their first and last listing.  They are counted, not paired: those begun by this one's
+    last day, less those over before its first, less itself.  So a publisher with very many discounts costs
+    one row for each day.  Publishers are compared by name key; discounts without one have NULL.
+    """
+    found = discount_stretches(lst, "publisher").withColumn("publisher_key", F.nullif(name_key("publisher"), F.lit("")))
+    events = F.inline(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("begun"), F.lit(0).alias("over")),
+                              F.struct(F.col("last_day").alias("day"), F.lit(0).alias("begun"), F.lit(1).alias("over"))))
+    daily = (found.where("publisher_key is not null").select("publisher_key", events)
+             .groupBy("publisher_key", "day").agg(F.sum("begun").alias("begun"), F.sum("over").alias("over")))
+    until = Window.partitionBy("publisher_key").orderBy("day")
+    sums = daily.select("publisher_key", "day", F.sum("begun").over(until).alias("begun"),
+                        (F.sum("over").over(until) - F.col("over")).alias("over"))
+    begun = sums.select("publisher_key", F.col("day").alias("last_day"), "begun")
+    over = sums.select("publisher_key", F.col("day").alias("first_day"), "over")
+    return (found.join(begun, ["publisher_key", "last_day"], "left").join(over, ["publisher_key", "first_day"], "left")
+            .select("product_id", "first_run", "last_run", "publisher_key",
+                    (F.col("begun") - F.col("over") - 1).alias("overlapping")))
+
+
+def price_levels(lst: DataFrame, reach: int = 2) -> DataFrame:
+    """The lasting prices of each book: price levels, without the spikes and short offers between them.
+
+    A day's price is that of its last listing.  Its level is the middle price of the days around it, up to
+    ``reach`` listed days on each side (the lower middle of an even number), so a price held for no more than
+    ``reach`` days between two days of another one leaves no mark.  One row for each stretch of days on one level.
+    """
+    around = Window.partitionBy("product_id").orderBy("snapshot_date").rowsBetween(-reach, reach)
+    in_order = Window.partitionBy("product_id").orderBy("snapshot_date")
+    daily = lst.groupBy("product_id", "snapshot_date").agg(F.max_by("price", "run_id").alias("price"))
+    near = F.sort_array(F.collect_list("price").over(around))
+    levels = daily.select("product_id", "snapshot_date", near.alias("near")).select(
+        "product_id", "snapshot_date", F.get("near", F.floor((F.size("near") - 1) / 2).cast("int")).alias("price"))
+    changed = (~F.col("price").eqNullSafe(F.lag("price").over(in_order))).cast("int")
+    return (levels.withColumn("changed", changed).withColumn("level", F.sum("changed").over(in_order))
+            .groupBy("product_id", "level")
+            .agg(F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"),
+                 F.count(F.lit(1)).alias("listed_days"), F.first("price").alias("price"))
+            .select("product_id", "first_day", "last_day", "listed_days", "price"))

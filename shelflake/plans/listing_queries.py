@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import names, prices, rankings
+from shelflake.operators import names, prices, rankings, spelling
 from shelflake.plans import sql_text
 from shelflake.operators.listings import listings
+from shelflake.session import checkpoint_root
 from shelflake.sources import tables
 
 
@@ -94,6 +95,16 @@ def discount_savings(spark: SparkSession, folder: str) -> DataFrame:
     return prices.discount_savings(listings(tables.daily_cards(spark, folder), "snapshot_date", "price", "discount_pct"))
 
 
+def discount_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each discount with the number of its publisher's other discounts at the same time, to tell sales from single offers."""
+    return prices.discount_overlaps(listings(tables.daily_cards(spark, folder), "snapshot_date", "discount_pct", "publisher"))
+
+
+def price_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting prices of each book, without spikes and short offers."""
+    return prices.price_levels(listings(tables.daily_cards(spark, folder), "snapshot_date", "price"))
+
+
 def cards_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and distinct books by month, binding and condition, with subtotals and total."""
     return prices.cards_rollup(_listings(spark, folder, "snapshot_date", "binding", "item_condition"))
@@ -144,6 +155,12 @@ def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return names.author_name_variants(tables.scraped_cards(spark, folder))
 
 
+def author_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Author names one typing slip away from a more frequent name, with the books that both share."""
+    checkpoint_root(spark)
+    return spelling.author_misspellings(tables.scraped_cards(spark, folder))
+
+
 def rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """How much each book's rank moves within a week: spread and standard deviation per ISO week."""
     return rankings.rank_volatility(_listings(spark, folder, "snapshot_date"))
@@ -358,3 +375,26 @@ w AS (SELECT t.product_id, first_run, last_run, any_value(t.price) AS price, min
       FROM t LEFT JOIN l ON l.product_id = t.product_id AND l.d BETWEEN t.d - 30 AND t.d - 1
       GROUP BY t.product_id, first_run, last_run)
 SELECT *, (100.0 * (low_30d - price) / nullif(low_30d, 0))::DOUBLE AS saving_pct FROM w"""
+
+DISCOUNT_OVERLAPS_SQL = f"""
+WITH l AS (SELECT run_id, product_id, arg_min_null(snapshot_date, rank) AS d, arg_min_null(discount_pct, rank) AS discount,
+                  arg_min_null(publisher, rank) AS publisher FROM daily_cards GROUP BY run_id, product_id),
+s AS (SELECT *, count(*) FILTER (WHERE discount <= 0) OVER (PARTITION BY product_id ORDER BY run_id) AS before FROM l),
+t AS (SELECT product_id, min(run_id) AS first_run, max(run_id) AS last_run, arg_min(d, run_id) AS d1, arg_max(d, run_id) AS d2,
+             nullif({sql_text.name_key("arg_min_null(publisher, run_id)")}, '') AS publisher_key
+      FROM s WHERE discount > 0 GROUP BY product_id, before)
+SELECT product_id, first_run, last_run, publisher_key,
+       CASE WHEN publisher_key IS NOT NULL THEN
+         (SELECT count(*) - 1 FROM t o WHERE o.publisher_key = t.publisher_key AND o.d1 <= t.d2 AND o.d2 >= t.d1) END AS overlapping
+FROM t"""
+
+PRICE_LEVELS_SQL = """
+WITH l AS (SELECT run_id, product_id, arg_min_null(snapshot_date, rank) AS d, arg_min_null(price, rank) AS price
+           FROM daily_cards GROUP BY run_id, product_id),
+days AS (SELECT product_id, d, arg_max(price, run_id) AS price FROM l GROUP BY product_id, d),
+levels AS (SELECT product_id, d, quantile_disc(price, 0.5) OVER (PARTITION BY product_id ORDER BY d
+             ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS price FROM days),
+marked AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY d) IS DISTINCT FROM price AS changed FROM levels),
+numbered AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY product_id ORDER BY d) AS level FROM marked)
+SELECT product_id, min(d) AS first_day, max(d) AS last_day, count(*) AS listed_days, any_value(price) AS price
+FROM numbered GROUP BY product_id, level"""

@@ -55,3 +55,14 @@ def test_prices(lst):
     assert rows(prices.price_history(lst)) == [
         ("a", 80, 100, 80, 3, 1), ("b", 45, 50, 45, 3, 1), ("c", 70, 70, 70, 2, 0), ("d", 20, 20, 20, 1, 0)]
     assert rows(prices.price_changes(lst)) == [(TUE, "b", MON, 50, 45, -10.0), (THU, "a", TUE, 100, 80, -20.0)]
+
+
+def test_price_levels_keep_changes_and_drop_spikes(spark):
+    """Made-up daily prices: an offer of one day, one of two days, then a lasting change; a day with two runs counts once."""
+    daily = [100, 100, 60, 100, 100, 100, 70, 70, 100, 100, 100, 120, 120, 120, 120]
+    cards = [(f"202601{d:02d}_060000", "a", p) for d, p in enumerate(daily, 1)] + [("20260101_050000", "a", 999), ("20260101_060000", "b", 5)]
+    lst = spark.createDataFrame(cards, "run_id string, product_id string, price int").withColumn(
+        "snapshot_date", F.to_date(F.substring("run_id", 1, 8), "yyyyMMdd"))
+    assert rows(prices.price_levels(lst)) == [
+        ("a", date(2026, 1, 1), date(2026, 1, 11), 11, 100), ("a", date(2026, 1, 12), date(2026, 1, 15), 4, 120),
+        ("b", date(2026, 1, 1), date(2026, 1, 1), 1, 5)]
