@@ -1,14 +1,15 @@
-"""Pack tokenised documents into full training windows of the longest context, without padding.
+"""Pack tokenised documents into full training windows of several lengths, without padding.
 
-Documents beyond the longest context are first cut into full windows.  What is left is sorted into
-tiers by length, which only serve to find pieces that fit: windows of the longest context are filled
-from all tiers, longest fitting piece first; the last piece is cut to fit, and its rest is sorted in
-anew.  Shorter tiers open no windows for their own documents.  Only the last few windows of each
-buffer are shorter; those are closed at powers of two.
+Each context length, a power of two, is a tier.  A document goes to the shortest tier that holds it; one
+beyond the longest context is first cut into full windows, and its rest goes to a tier.  Then each tier,
+longest first, opens windows for its own documents and fills their gaps from the shorter tiers, longest
+fitting piece first.  The last piece is cut to fit, and its rest is sorted in anew.  So short documents that
+no long window needs stay whole, among others of their length.  Only the last few windows of each buffer are
+shorter than the shortest context; those are closed at powers of two.
 
 Every task packs the documents it reads, so no token is shuffled.  Windows are emitted longest
-first, which makes runs of equal token counts: a step group is `step_tokens` consecutive tokens of
-a task, so all groups but a task's last carry the same load.
+first, which makes runs of equal length: a step group is `step_tokens` consecutive tokens of a task, so
+all groups but a task's last carry the same load, give or take a window.
 """
 
 from __future__ import annotations
@@ -118,11 +119,14 @@ def tier_of(tokens: int, longest: int) -> int:
     return min(longest, 1 << max(0, tokens - 1).bit_length())
 
 
-def fill_windows(lengths: list[int], longest: int) -> list[list[tuple[int, int, int]]]:
+def fill_windows(lengths: list[int], longest: int, shortest: int | None = None) -> list[list[tuple[int, int, int]]]:
     """Windows of pieces (document, start, length) that hold every token of every document once.
 
-    All windows are full up to a power of two, longest first.
+    The context lengths are the powers of two from `shortest` to `longest`; without `shortest` there is only
+    the longest.  All windows are full up to a power of two, longest first, and at most one of each length
+    under `shortest` closes the rest.
     """
+    shortest = shortest or longest
     tiers: dict[int, deque[tuple[int, int, int]]] = {1 << k: deque() for k in range(longest.bit_length())}
     sizes = sorted(tiers, reverse=True)
     windows: list[list[tuple[int, int, int]]] = []
@@ -136,10 +140,11 @@ def fill_windows(lengths: list[int], longest: int) -> list[list[tuple[int, int,
         windows.extend([(doc, at, longest)] for at in range(0, whole, longest))
         route(doc, whole, n - whole)
     left = sum(n % longest for n in lengths)
-    for size in sizes:
-        while left >= size:
+    for place, size in enumerate(sizes):
+        # Above the shortest context, only documents that need so long a window open one.
+        while left >= size and (size <= shortest or any(tiers[t] for t in sizes[:place + 1])):
             window, free = [], size
-            for tier in sizes[sizes.index(size):]:
+            for tier in sizes[place:]:
                 while free and tiers[tier] and tiers[tier][0][2] <= free:
                     piece = tiers[tier].popleft()
                     window.append(piece)
@@ -154,17 +159,19 @@ def fill_windows(lengths: list[int], longest: int) -> list[list[tuple[int, int,
     return windows
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1, shortest: int = 256) -> DataFrame:
     """One row per piece of a document in a training window.
 
     `docs` needs `doc_id` and `text`; other columns are ignored.  A document's tokens are the ids of
     its text under the tokenizer file, then `end_id`, so a null or empty text has one token.  Returns
     `doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset` and the length of the window
-    and its step group.  `longest` must be a power of two.  Repeated rows are packed each for itself;
-    a null id stays null.
+    and its step group.  Context lengths are the powers of two from `shortest` to `longest`, which must be
+    powers of two themselves; a `shortest` above `longest` counts as `longest`.  Repeated rows are packed
+    each for itself; a null id stays null.
     """
-    if longest < 1 or longest & (longest - 1):
-        raise ValueError("the longest window must be a power of two")
+    if min(longest, shortest) < 1 or longest & (longest - 1) or shortest & (shortest - 1):
+        raise ValueError("context lengths must be powers of two")
+    shortest = min(shortest, longest)
     closing = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal sequence, tokens
             rows = []
-            for window in fill_windows([len(x) // 4 for x in ids], longest):
+            for window in fill_windows([len(x) // 4 for x in ids], longest, shortest):
                 size, at = sum(p[2] for p in window), 0
                 for doc, start, length in window:
                     crc = zlib.crc32(memoryview(ids[doc])[4 * start:4 * (start + length)])
@@ -207,5 +214,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the folder, packed into windows of up to 2048 tokens."""
+    """Every document of the folder, packed into windows of 256 to 2048 tokens."""
     return pack_documents(read(spark, folder, "documents"), os.path.join(tokenizer_folder(), "word_bpe_49k.json"))

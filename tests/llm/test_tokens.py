@@ -75,6 +75,27 @@ def test_windows_are_full_but_for_the_last():
     assert sizes == sorted(sizes, reverse=True) and sum(s < 2048 for s in sizes) <= 11
 
 
+def test_each_context_length_has_windows_of_its_own_documents():
+    draw = random.Random(9)
+    for lengths in ([draw.randrange(1, 2 ** draw.randrange(1, 13)) for _ in range(3000)], [40] * 500, [3000] * 50, [1025], [1], []):
+        windows = packing.fill_windows(lengths, 2048, 256)
+        sizes = [sum(p[2] for p in w) for w in windows]
+        assert sizes == sorted(sizes, reverse=True) and all(s & (s - 1) == 0 for s in sizes)
+        closing = [s for s in sizes if s < 256]
+        assert len(closing) == len(set(closing)) and max(sizes, default=0) <= 2048
+        pieces = sorted(p for w in windows for p in w)
+        held = {}
+        for doc, start, length in pieces:
+            assert start == held.get(doc, 0) and length > 0
+            held[doc] = start + length
+        assert held == dict(enumerate(lengths))
+        if len(lengths) == 3000:  # every length is in use, and most documents stay whole
+            assert {256, 512, 1024, 2048} <= set(sizes)
+            assert sum(length == lengths[doc] for doc, _, length in pieces) > 0.8 * sum(n <= 2048 for n in lengths)
+        if lengths == [40] * 500:  # short documents open no long windows
+            assert max(sizes) == 256
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import models
 
