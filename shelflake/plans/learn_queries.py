@@ -43,3 +43,8 @@ def list_survival_model(spark: SparkSession, folder: str) -> DataFrame:
     current = examples.where(F.col("ends").isNull())
     return learn.predict_days_left(learn.survival_model(examples), current).select(
         "product_id", F.col("snapshot_date").alias("as_of"), "days_so_far", "predicted_days_left")
+
+
+def books_listed_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of books that share the top ten in at least one run of twenty, to find series and joint campaigns."""
+    return learn.books_listed_together(listings(tables.typed_cards(spark, folder)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from itertools import combinations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
@@ -14,7 +16,7 @@ from shelflake.operators.listings import listings
 from shelflake.operators.sequence import previous_row, run_predecessors
 from shelflake.plans import learn_queries
 from shelflake.sources import tables
-from tests.compare import diff
+from tests.compare import diff, duckdb_rows
 
 
 def test_previous_row_equals_lag(spark):
@@ -82,3 +84,17 @@ def test_streaks_count_snapshot_days_only(spark):
     found = {(r.product_id, r.snapshot_date.day): (r.days_so_far, r.days_left, r.ends) for r in learn.streak_examples(lst).collect()}
     assert found == {("a", 1): (1, None, 0), ("a", 2): (2, None, 0), ("a", 4): (3, None, 0), ("a", 5): (4, None, None),
                      ("b", 1): (1, 1, 0), ("b", 2): (2, 0, 1), ("b", 5): (1, None, None)}
+
+
+def test_books_listed_together_equal_direct_counts(spark, sf001):
+    lists, _ = duckdb_rows(sf001, """SELECT list_sort(list(DISTINCT product_id)) FROM (
+        SELECT run_id, product_id, min(rank) AS r FROM typed_cards GROUP BY ALL) WHERE r <= 10 GROUP BY run_id""")
+    counts = Counter(c for (books,) in lists for n in range(1, len(books) + 1) for c in combinations(books, n))
+    least = 0.05 * len(lists)
+    expected = {c: (n, n / max(counts[b,] for b in c)) for c, n in counts.items() if len(c) > 1 and n >= least}
+    got = {tuple(r.books): (r.runs, r.together) for r in learn_queries.books_listed_together(spark, sf001).collect()}
+    assert expected and got == expected
+
+
+def test_no_runs_give_no_sets(spark):
+    assert learn.books_listed_together(spark.createDataFrame([], "run_id string, product_id string, rank long")).count() == 0
