@@ -167,7 +167,7 @@ def predict_days_left(model, examples: DataFrame) -> DataFrame:
 def books_listed_together(lst: DataFrame, cutoff: int = 10, share: float = 0.05) -> DataFrame:
     """Sets of two and more books that are among the first ``cutoff`` places of the same runs.
 
-    A set counts if it does so in at least ``share`` of all runs.  Returns the sorted ``books``, the number of
+    A set counts if it does so in at least ``share`` of all runs, and in more than one.  Returns the sorted ``books``, the number of
     ``runs`` with all of them, and ``together``: the part of the runs of its most listed book that has the
     others too, so 1 means that none of them is ever there alone.  A run adds at most ``cutoff`` books, and
     at most ``cutoff / share`` books are frequent enough to be in a set.
@@ -175,6 +175,6 @@ def books_listed_together(lst: DataFrame, cutoff: int = 10, share: float = 0.05)
     baskets = lst.where(F.col("rank") <= cutoff).groupBy("run_id").agg(F.collect_set("product_id").alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("book"), F.col("freq").alias("book_runs"))
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("books"), F.col("freq").alias("runs"))
+    sets = found.where((F.size("items") > 1) & (F.col("freq") > 1)).select(F.array_sort("items").alias("books"), F.col("freq").alias("runs"))
     return (sets.withColumn("book", F.explode("books")).join(single, "book").groupBy("books", "runs")
             .agg((F.col("runs") / F.max("book_runs")).alias("together")))
