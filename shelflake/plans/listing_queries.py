@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import names, prices, rankings, spelling
+from shelflake.operators import consensus, names, prices, rankings, spelling
 from shelflake.plans import sql_text
 from shelflake.operators.listings import listings
 from shelflake.session import checkpoint_root
@@ -55,6 +55,11 @@ def weekly_top_books(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.weekly_top_books(_listings(spark, folder, "snapshot_date"))
 
 
+def consensus_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of every book by all bestseller lists together; sort by it to rank books that never met."""
+    return consensus.consensus_strengths(_listings(spark, folder))
+
+
 def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Jaccard similarity of the top ``cutoff`` sets of each run and the run before it."""
     return rankings.list_overlap(_listings(spark, folder))
