@@ -64,6 +64,16 @@ def list_column(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(values.astype(np.uint64).view(np.int64)))
 
 
+def fingerprints(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Two 64-bit fingerprints of every set; zero for empty ones."""
+    some = np.diff(firsts) > 0
+    marks = np.zeros((2, len(some)), np.uint64)
+    if some.any():
+        for k in (0, 1):
+            marks[k, some] = np.add.reduceat(words.mixed(values + np.uint64(k)), firsts[:-1][some])
+    return marks
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, and its half keys on both sides."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,10 +81,8 @@ def signatures(docs: DataFrame) -> DataFrame:
             values, firsts = shingle_sets(part["text"])
             n = np.diff(firsts)
             some = firsts[:-1][n > 0]
-            marks, keys = np.zeros((2, len(n)), np.uint64), np.zeros((2 * HALF_KEYS, len(n)), np.uint64)
+            marks, keys = fingerprints(values, firsts), np.zeros((2 * HALF_KEYS, len(n)), np.uint64)
             if len(some):
-                for k in (0, 1):
-                    marks[k, n > 0] = np.add.reduceat(words.mixed(values + np.uint64(k)), some)
                 for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS, strict=True)):
                     least = np.minimum.reduceat((values ^ flip) * factor, some)
                     half = keys[i // HASHES_PER_HALF]
@@ -90,13 +98,17 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`doc_id, shingles` of the documents with the given ids."""
+    """`doc_id, shingles` of the documents with the given ids; of repeated ids, the row that `near_duplicates` keeps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
-            yield pa.RecordBatch.from_arrays([part["doc_id"], list_column(*shingle_sets(part["text"]))], ["doc_id", "shingles"])
+            found = shingle_sets(part["text"])
+            marks = [pa.array(m.view(np.int64)) for m in fingerprints(*found)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], list_column(*found), *marks], ["doc_id", "shingles", "mark1", "mark2"])
 
     texts = docs.select(docs["doc_id"].cast("long"), docs["text"]).join(ids, "doc_id", "left_semi")
-    return texts.mapInArrow(run, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    order = F.struct(F.size("shingles"), "mark1", "mark2")
+    return texts.mapInArrow(run, "doc_id long, shingles array<long>, mark1 long, mark2 long").groupBy("doc_id").agg(
+        F.min_by("shingles", order).alias("shingles"))
 
 
 def overlaps(sets: list[np.ndarray], width: int = 1 << 13) -> np.ndarray:

@@ -54,6 +54,15 @@ def test_ids_missing_or_repeated_and_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_of_repeated_ids_the_smaller_set_counts_in_any_order(spark):
+    base = words(21, 80)
+    repeated = [(2, edited(base, 79)), (2, words(22, 300))]
+    for rows in (repeated, repeated[::-1]):
+        docs = spark.createDataFrame([(1, base), *rows], "doc_id long, text string").coalesce(1)
+        found = near_duplicates(docs).collect()
+        assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(1, 76, 1), (2, 76, 1)}
+
+
 def without_repeats(texts, window=20):
     seen, out = set(), []
     for text in texts:
