@@ -19,6 +19,9 @@ CORE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Lists repeat the same books and days, so their files are far smaller than their rows.  Without this
+    # factor Spark takes a table of millions of rows for a small one and sends it whole to every executor.
+    "spark.sql.sources.fileCompressionFactor": "10.0",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     # Task commits move files straight into the job's staging folder; with dynamic partition

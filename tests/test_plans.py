@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelflake import schemas
 from shelflake.operators import checks, landings, model
+from shelflake.plans import listing_queries
 from shelflake.session import run_partitions
 from shelflake.sources import tables
 
@@ -67,3 +73,20 @@ def test_card_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(card_queries.clean_year(spark, sf001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"run_id", "rank", "metadata"}
+
+
+@pytest.mark.parametrize("query", ["biggest_climbers"])
+def test_listings_in_small_files_are_not_broadcast(spark, scratch, query):
+    """Repeated values make small files of many rows; joined listings must not be sent whole to each executor."""
+    path, n = os.path.join(scratch, "typed_cards.parquet"), F.col("id")
+    made = {"run_id": F.format_string("202603%02d_000000", (n / 1000).cast("int") + 1), "rank": n % 1000 + 1, "product_id": (n % 1000).cast("string"),
+            "snapshot_date": F.lit("2026-03-01").cast("date")}
+    spark.range(20000).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.SILVER]).coalesce(1).write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size))
+    try:
+        plan = getattr(listing_queries, query)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"SortMergeJoin \[[^]]*product_id", plan) and not re.search(r"BroadcastHashJoin \[[^]]*product_id", plan)
