@@ -75,7 +75,7 @@ def test_card_scan_reads_only_needed_columns(spark, sf001):
     assert set(re.findall(r"(\w+):", schema)) == {"run_id", "rank", "metadata"}
 
 
-@pytest.mark.parametrize("query", ["biggest_climbers", "dropouts"])
+@pytest.mark.parametrize("query", ["biggest_climbers", "dropouts", "rank_correlation"])
 def test_listings_in_small_files_are_not_broadcast(spark, scratch, query):
     """Repeated values make small files of many rows; joined listings must not be sent whole to each executor."""
     path, n = os.path.join(scratch, "typed_cards.parquet"), F.col("id")
