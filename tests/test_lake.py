@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.plans import pipeline_queries, stages
-from shelflake.sources import lake, run_files, tables
+from shelflake.sources import lake, mounted, run_files, tables
 from tests.compare import duckdb_rows
 
 RUN = "20260301_0000{:02d}"
@@ -159,3 +159,24 @@ def test_months_of_the_given_cards(spark, sf001):
     assert [r[:3] for r in found] == expected and len(found) > 2
     assert all(r[3] and r[4] == 1 for r in found[:-1]) and found[-1][3:] == (False, found[-1][1])
     assert tables.scraped_cards(spark, sf001).where(F.col("run_id").isNull()).count() == 0
+
+
+def test_runs_are_stored_as_one_plain_file_each(spark, scratch):
+    """No checksum files either: Hadoop starts a process for each file that it makes on a mounted file system."""
+    runs = [RUN.format(k) for k in range(3)]
+    stages.stage_silver(_cards(spark, runs), scratch)
+    files = [f for f in pathlib.Path(scratch, "silver").rglob("*") if f.is_file()]
+    assert sorted(f.parent.name for f in files) == [f"run_id={r}" for r in runs]
+    assert _titles(spark, scratch) == dict.fromkeys(runs, "Mar")
+
+
+def test_folders_are_named_as_spark_names_them(spark, scratch):
+    """Made-up run ids with signs that folder names cannot have."""
+    ids = [RUN.format(1), "a/b:c=1%", "x y#*?[z]", "\"'{^\\\x7f\t", "á.b-c", "", None]
+    rows = lake.with_partition_columns(spark.createDataFrame([(i, k) for k, i in enumerate(ids)], "run_id string, rank long"))
+    rows.write.partitionBy(*schemas.PARTITIONS).parquet(f"{scratch}/spark")
+    mounted.write_run_folders(rows, f"{scratch}/ours", "part.parquet")
+    stored = [spark.read.schema(rows.schema).parquet(f"{scratch}/{name}") for name in ("spark", "ours")]
+    assert len({frozenset((r.run_id, r["rank"], r.year) for r in s.collect()) for s in stored}) == 1
+    folders = [{str(f.relative_to(f"{scratch}/{name}")) for f in pathlib.Path(scratch, name).rglob("run_id=*")} for name in ("spark", "ours")]
+    assert folders[0] == folders[1]
