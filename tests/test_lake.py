@@ -180,3 +180,26 @@ def test_folders_are_named_as_spark_names_them(spark, scratch):
     assert len({frozenset((r.run_id, r["rank"], r.year) for r in s.collect()) for s in stored}) == 1
     folders = [{str(f.relative_to(f"{scratch}/{name}")) for f in pathlib.Path(scratch, name).rglob("run_id=*")} for name in ("spark", "ours")]
     assert folders[0] == folders[1]
+
+
+def test_layers_are_read_without_a_list_of_files(spark, scratch):
+    """Nor does Spark take them for small tables, which it would send whole to every executor."""
+    runs = [RUN.format(k) for k in range(3)]
+    stages.stage_silver(_cards(spark, runs), scratch)
+    rows = stages.read_layer(spark, scratch, "silver")
+    assert rows.count() == 6 and rows.inputFiles() == []
+    other = rows.select("run_id", F.col("rank").alias("other"))
+    assert "BroadcastHashJoin" not in rows.join(other, "run_id")._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_a_run_in_several_batches_is_stored_whole(spark, scratch):
+    rows = [(run, k) for run in (RUN.format(1), "", None, "x", RUN.format(2)) for k in range(7)]
+    table = lake.with_partition_columns(spark.createDataFrame(rows, "run_id string, rank long"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        mounted.write_run_folders(table, f"{scratch}/runs", "part.parquet")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stored = mounted.read_run_folders(spark, [f"{scratch}/runs"], table.schema).collect()
+    assert sorted((r.run_id or "", r["rank"], r.year) for r in stored) == sorted((i or "", k, "2026" if i and i != "x" else None) for i, k in rows)
+    assert len(list(pathlib.Path(scratch, "runs").rglob("*.parquet"))) == 5
