@@ -22,6 +22,9 @@ CORE_CONF = {
     # Lists repeat the same books and days, so their files are far smaller than their rows.  Without this
     # factor Spark takes a table of millions of rows for a small one and sends it whole to every executor.
     "spark.sql.sources.fileCompressionFactor": "10.0",
+    # For the same reason a task gets fewer bytes of files than usual, and Python fewer bytes of pages at once.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     # Task commits move files straight into the job's staging folder; with dynamic partition

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.operators import checks, landings, model, silver
+from shelflake.operators import checks, extract, landings, model, silver
 from shelflake.operators.extract import LIST_ITEM_SPEC, LISTING_SPEC, CardParser, CardSpec, Field, Selector
 from shelflake.plans import stages
 from tests import golden
@@ -156,3 +157,13 @@ def test_blank_text_between_tags_shrinks_in_listings_only():
     assert title("<b>A</b>\u00a0 \u00a0<i>B</i>") == "A\u00a0 \u00a0B"
     assert title("<pre><b>A</b>   <i>B</i></pre>") == "A   B"
     assert CardParser(LIST_ITEM_SPEC).parse("<li><a><b>A</b>   <i>B</i></a>") == [["A   B"]]
+
+
+def test_few_pages_are_held_at_a_time():
+    """However many pages come in one batch."""
+    schema = pa.schema({"id": pa.int64(), "cards": pa.list_(pa.struct({"rank": pa.int64(), "text": pa.string()}))})
+    parse = extract._parse_batches(extract.LIST_ITEM_SPEC, 1, None, [0], schema)
+    pages = pa.record_batch({"id": range(100), "html": [f"<li><a>{k}</a>" for k in range(100)]})
+    found = list(parse(iter([pages])))
+    assert max(map(len, found)) <= extract.PAGES_AT_ONCE < 100
+    assert [(r["id"], r["cards"][0]["text"]) for b in found for r in b.to_pylist()] == [(k, str(k)) for k in range(100)]

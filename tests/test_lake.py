@@ -203,3 +203,13 @@ def test_a_run_in_several_batches_is_stored_whole(spark, scratch):
     stored = mounted.read_run_folders(spark, [f"{scratch}/runs"], table.schema).collect()
     assert sorted((r.run_id or "", r["rank"], r.year) for r in stored) == sorted((i or "", k, "2026" if i and i != "x" else None) for i, k in rows)
     assert len(list(pathlib.Path(scratch, "runs").rglob("*.parquet"))) == 5
+
+
+def test_many_small_files_are_dealt_to_many_tasks(spark, scratch):
+    """Files of repeated values are far smaller than their rows, so a task must not get as many as their bytes allow."""
+    _silver(spark, [RUN.format(1)]).coalesce(1).write.parquet(f"{scratch}/one")
+    content = next(pathlib.Path(scratch, "one").glob("*.parquet")).read_bytes()
+    os.makedirs(f"{scratch}/typed_cards.parquet")
+    for k in range(40):
+        pathlib.Path(scratch, "typed_cards.parquet", f"{k}.parquet").write_bytes(content)
+    assert tables.typed_cards(spark, scratch).rdd.getNumPartitions() >= 10
