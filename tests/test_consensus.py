@@ -60,3 +60,14 @@ def test_no_listings_and_missing_ids(spark):
     rows = consensus_strengths(spark.createDataFrame([("r", None, 1), ("r", "a", 1), ("r", "b", 1)], LISTINGS)).collect()
     strengths = {r.product_id: r.strength for r in rows}
     assert strengths["a"] > 1 > strengths["b"] and len(strengths) == 2
+
+
+def test_groups_that_seldom_meet_are_compared_rightly(spark):
+    """Made-up lists: 900 of one group of books, 900 of another, and a single one that holds both."""
+    lists = [["a", "b"], ["b", "a"], ["a", "b"]] * 300 + [["x", "y"], ["y", "x"], ["x", "y"]] * 300 + [["x", "a"]]
+    found = {r.product_id: r.strength for r in consensus_strengths(spark.createDataFrame(listings_of(lists), LISTINGS)).collect()}
+    assert found["a"] / found["b"] == pytest.approx(2, rel=0.01) and found["x"] / found["y"] == pytest.approx(2, rel=0.01)
+    log_odds = {b: log(s) for b, s in found.items()}
+    for one, other, met in (("a", "b", -1), ("x", "y", 1)):  # slope of the likelihood if both books of a group grow alike
+        pull = sum(3 * (1 - 2 / (1 + exp(-log_odds[b]))) for b in (one, other))
+        assert pull + met / (1 + found["x"] / found["a"]) == pytest.approx(0, abs=0.02)
