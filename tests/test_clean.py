@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from shelflake.functions import clean, runid
@@ -36,6 +38,13 @@ def test_metadata_rules(spark):
         assert got[m] == tuple(expected), m
 
 
+def test_edition_search_is_linear_in_the_text(spark):
+    df = spark.createDataFrame([("Alba" * 100_000 + ", 2da edición, x",)], "metadata string")
+    start = time.monotonic()
+    assert df.select(clean.edition("metadata"), clean.edition("metadata", any_case=True)).first() == ("2da edición", "2da edición")
+    assert time.monotonic() - start < 20
+
+
 PRICE_CASES = [
     # input, price value, discount value, list price value
     ("$ 12.990", 12990, 0, 12990),

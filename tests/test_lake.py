@@ -213,3 +213,21 @@ def test_many_small_files_are_dealt_to_many_tasks(spark, scratch):
     for k in range(40):
         pathlib.Path(scratch, "typed_cards.parquet", f"{k}.parquet").write_bytes(content)
     assert tables.typed_cards(spark, scratch).rdd.getNumPartitions() >= 10
+
+
+def test_a_read_opens_only_the_files_that_counted_when_it_began(spark, scratch):
+    runs = ["20260301_000000", "20260302_000000"]
+    stages.stage_silver(_cards(spark, runs), scratch, on_error="reject")
+    first = stages.read_layer(spark, scratch, "silver")
+    stages.stage_silver(_cards(spark, runs, "Sol"), scratch, on_error="reject")
+    assert sorted((r.run_id, r["rank"], r.title) for r in first.collect()) == [(run, k, "Mar") for run in runs for k in (1, 2)]
+    for old in sorted(pathlib.Path(scratch.removeprefix("file:")).glob("silver/*/*/*/*/part-*"))[::2]:
+        old.write_text("made up for the test: not a Parquet file")
+    assert _titles(spark, scratch) == dict.fromkeys(runs, "Sol")
+
+
+def test_latest_files_of_a_run():
+    names = ["part-5.zstd.parquet", "part-7.zstd.parquet", "part-9.zstd.parquet", "null-part-5.zstd.parquet", "part-00000-x.parquet"]
+    assert mounted.latest_files(names, 10) == names[2:]
+    assert mounted.latest_files(names, 9, hidden=[9]) == [names[1], *names[3:]]
+    assert mounted.latest_files(names, 4) == names[4:]
